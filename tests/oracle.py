@@ -1,0 +1,79 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables, ignoring row order."""
+
+from __future__ import annotations
+
+import math
+import os
+from datetime import date, datetime
+
+import duckdb
+
+TABLES = ("argo_floats", "temperature_data", "salinity_data", "oxygen_data", "prediction_cache",
+          "prediction_requests", "upload_lines", "region_boxes", "search_points", "embeddings")
+
+
+def data_dir(scale: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
+def duck(folder: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(folder, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict(recursive=False).values())
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if not isinstance(x, float) else round(x, 6))
+                 for x in row)
+
+
+def _close(a, b, tol):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        try:
+            return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+        except (TypeError, ValueError):
+            return False
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, datetime) and isinstance(b, date) and not isinstance(b, datetime):
+        return a.date() == b
+    return a == b
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_duck(con, sql):
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def assert_same(spark_rows, duck_rows, tol=1e-9, columns=None):
+    assert len(spark_rows) == len(duck_rows), f"row count {len(spark_rows)} != {len(duck_rows)}"
+    a = sorted(spark_rows, key=_key)
+    b = sorted(duck_rows, key=_key)
+    for i, (x, y) in enumerate(zip(a, b)):
+        assert len(x) == len(y), f"width {len(x)} != {len(y)}"
+        assert _close(x, y, tol), f"row {i} differs{' ' + str(columns) if columns else ''}:\n{x}\n{y}"
