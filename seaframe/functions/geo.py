@@ -22,7 +22,8 @@ def haversine_km(lat1, lon1, lat2, lon2, radius_km: float = EARTH_RADIUS_KM) ->
     dp = p2 - p1
     dl = F.radians(_c(lon2)) - F.radians(_c(lon1))
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # F.least would skip a NULL, so clamp with CASE to keep NULL inputs NULL.
+    return F.lit(2 * radius_km) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
 def wrap_longitude(lon) -> Column:

@@ -72,7 +72,7 @@ def parse_timestamp(x) -> Column:
                   .otherwise((F.substring(zone, 2, 2).cast("int") * 60
                               + F.substring(zone, 5, 2).cast("int"))
                              * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))))
-    iso_utc = F.timestampadd("MINUTE", -offset_min, iso_local)
+    iso_utc = F.timestamp_add("MINUTE", -offset_min, iso_local)
     us_local = F.try_make_timestamp_ntz(
         us(3).cast("int"), us(1).cast("int"), us(2).cast("int"),
         us(4).cast("int"), us(5).cast("int"), F.lit(0).cast("decimal(16,6)"),

@@ -8,26 +8,30 @@ from pyspark.sql import functions as F
 
 from seaframe.functions.numeric import days_between, month_start
 
-_ACTIVE = F.count_if(F.col("status") == F.lit("active")).alias("active_floats")
-_INACTIVE = F.count_if(F.col("status") == F.lit("inactive")).alias("inactive_floats")
+def _active():
+    return F.count_if(F.col("status") == F.lit("active")).alias("active_floats")
+
+
+def _inactive():
+    return F.count_if(F.col("status") == F.lit("inactive")).alias("inactive_floats")
 
 
 def float_statistics(floats: DataFrame) -> DataFrame:
     """Per stored region: fix rows, and rows whose status is exactly 'active' or 'inactive'."""
     return floats.groupBy("ocean_region").agg(
-        F.count(F.lit(1)).alias("total_floats"), _ACTIVE, _INACTIVE)
+        F.count(F.lit(1)).alias("total_floats"), _active(), _inactive())
 
 
 def region_float_statistics(floats: DataFrame, region: str) -> DataFrame:
     """The same three row counts for one region, as exactly one row (zeros when nothing matches)."""
     return floats.where(F.col("ocean_region") == F.lit(region)).agg(
-        F.count(F.lit(1)).alias("total_floats"), _ACTIVE, _INACTIVE)
+        F.count(F.lit(1)).alias("total_floats"), _active(), _inactive())
 
 
 def regional_summary(floats: DataFrame) -> DataFrame:
     """Per stored region: distinct floats, active and inactive rows and the mean position."""
     return floats.groupBy("ocean_region").agg(
-        F.count_distinct("float_id").alias("total_floats"), _ACTIVE, _INACTIVE,
+        F.count_distinct("float_id").alias("total_floats"), _active(), _inactive(),
         F.avg("latitude").alias("avg_latitude"), F.avg("longitude").alias("avg_longitude"))
 
 
