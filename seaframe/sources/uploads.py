@@ -16,7 +16,7 @@ from seaframe.schemas import READING_KINDS
 
 FILE_KEY = ("file_name", "received_at")
 # Cells read per line; header columns beyond this position are not found.
-MAX_CELLS = 64
+MAX_CELLS = 32
 
 FLOAT_REQUIRED = ("float_id", "latitude", "longitude", "measurement_date")
 FLOAT_OPTIONAL = ("platform_number", "cycle_number", "ocean_region", "status")

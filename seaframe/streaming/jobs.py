@@ -74,31 +74,45 @@ IMPORT_COLUMNS = ("kind", "file_name", "received_at", "line_no", "float_id", "me
                   "depth_meters", "value", "quality_flag", "extra")
 
 
-def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str) -> None:
-    """Clean and append each newly received reading file once; bad rows are dropped, not the file.
-
-    A micro-batch holds whole files (all lines of one received file arrive together). Files already
-    imported by an earlier batch are skipped against the output's own file log, so a file sent
-    again with the same arrival time adds nothing.
+def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
+                     dedupe_horizon: str = "30 days") -> None:
+    """Clean and append every newly received reading line once; bad rows are dropped, not the file.
+
+    Lines are imported one by one against their file's header, so a file's lines may arrive over
+    several micro-batches. Headers seen so far are kept in the output; data lines whose header has
+    not arrived yet wait in a pending snapshot carried from batch to batch. Copies of a stored line
+    (same file, arrival time and line number) are dropped by the streaming state, which keeps keys
+    for ``dedupe_horizon`` past their arrival time.
     """
     out_rows = os.path.join(output, "rows")
-    out_files = os.path.join(output, "files")
+    out_headers = os.path.join(output, "headers")
+    out_pending = os.path.join(output, "pending")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        headers, data = up.split_files(batch)
-        seen = read_batches(spark, out_files, before=batch_id)
-        if seen is not None:
-            keys = seen.select(*up.FILE_KEY)
-            headers = headers.join(keys, list(up.FILE_KEY), "left_anti")
-            data = data.join(keys, list(up.FILE_KEY), "left_anti")
-        headers = headers.checkpoint()
-        rows = up.reading_rows(headers, data)
+        cleaned = up.clean_lines(batch.drop("_event"))
+        new_headers = cleaned.where(F.col("line_no") == 1).select(
+            *up.FILE_KEY, "kind", up.cells(F.col("text")).alias("names"))
+        write_batch(new_headers, out_headers, batch_id)
+        headers = read_batches(spark, out_headers).where(F.col("batch_id") <= F.lit(batch_id)) \
+            .drop("batch_id").dropDuplicates(list(up.FILE_KEY))
+        data = cleaned.where((F.col("line_no") > 1) & (F.col("text") != "")).select(
+            *up.FILE_KEY, "kind", "line_no", "line", up.cells(F.col("text")).alias("cells"))
+        waiting = read_batches(spark, out_pending)
+        if waiting is not None:
+            waiting = waiting.where(F.col("batch_id") == F.lit(batch_id - 1)).drop("batch_id")
+            data = data.unionByName(waiting)
+        data = data.checkpoint()
+        known = headers.select(*up.FILE_KEY)
+        write_batch(data.join(known, list(up.FILE_KEY), "left_anti"), out_pending, batch_id)
+        rows = up.reading_rows(headers, data.join(known, list(up.FILE_KEY), "left_semi"))
         kept = rows.where(F.col("_reason").isNull() & F.col("depth_meters").isNotNull()
                           & F.col("value").isNotNull()).select(*IMPORT_COLUMNS)
         write_batch(kept, out_rows, batch_id)
-        write_batch(headers.select(*up.FILE_KEY, "kind"), out_files, batch_id)
 
-    src = (spark.readStream.schema(UPLOAD_LINES).option("maxFilesPerTrigger", 1).parquet(lines_path))
+    src = (spark.readStream.schema(UPLOAD_LINES).option("maxFilesPerTrigger", 1).parquet(lines_path)
+           .withColumn("_event", F.col("received_at").cast("timestamp"))
+           .withWatermark("_event", dedupe_horizon)
+           .dropDuplicatesWithinWatermark(["file_name", "received_at", "line_no"]))
     run_available(_start(src, "append", run, checkpoint))
 
 

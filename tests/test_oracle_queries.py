@@ -1,0 +1,81 @@
+"""Each job equals its reference SQL, run by DuckDB over the same Parquet tables."""
+
+import pytest
+
+from seaframe.plans import explore, predictions, reads, views
+from tests.oracle import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
+
+CASES = [
+    (reads.float_statistics, reads.FLOAT_STATISTICS_SQL),
+    (reads.region_float_statistics, reads.REGION_FLOAT_STATISTICS_SQL),
+    (reads.regional_summary_view, reads.REGIONAL_SUMMARY_SQL),
+    (reads.float_list_page, reads.FLOAT_LIST_PAGE_SQL),
+    (reads.measurement_list, reads.MEASUREMENT_LIST_SQL),
+    (reads.measurement_list_region, reads.MEASUREMENT_LIST_REGION_SQL),
+    (reads.measurements_in_region_dedupe, reads.MEASUREMENTS_IN_REGION_DEDUPE_SQL),
+    (reads.measurement_statistics, reads.MEASUREMENT_STATISTICS_SQL),
+    (reads.measurement_statistics_region, reads.MEASUREMENT_STATISTICS_REGION_SQL),
+    (reads.quality_flag_summary, reads.QUALITY_FLAG_SUMMARY_SQL),
+    (reads.daily_active_floats, reads.DAILY_ACTIVE_FLOATS_SQL),
+    (reads.late_fix_report, reads.LATE_FIX_REPORT_SQL),
+    (views.latest_measurements_view, views.LATEST_MEASUREMENTS_SQL),
+    (views.latest_temperature_readings, views.LATEST_TEMPERATURE_READINGS_SQL),
+    (views.latest_salinity_readings, views.LATEST_SALINITY_READINGS_SQL),
+    (views.latest_oxygen_readings, views.LATEST_OXYGEN_READINGS_SQL),
+    (views.orphan_readings, views.ORPHAN_READINGS_SQL),
+    (views.locate_readings, views.LOCATE_READINGS_SQL),
+    (views.retag_ocean_regions, views.RETAG_OCEAN_REGIONS_SQL),
+    (views.tag_regions_custom, views.TAG_REGIONS_CUSTOM_SQL),
+    (explore.depth_profiles, explore.DEPTH_PROFILES_SQL),
+    (explore.grid_summary, explore.GRID_SUMMARY_SQL),
+    (explore.compare_profiles_by_region, explore.COMPARE_PROFILES_BY_REGION_SQL),
+    (explore.compare_profiles_by_month, explore.COMPARE_PROFILES_BY_MONTH_SQL),
+    (explore.nearest_floats, explore.NEAREST_FLOATS_SQL),
+    (explore.float_trajectories, explore.FLOAT_TRAJECTORIES_SQL),
+    (explore.float_summaries, explore.FLOAT_SUMMARIES_SQL),
+    (explore.similar_summaries, explore.SIMILAR_SUMMARIES_SQL),
+    (explore.ts_pairs, explore.TS_PAIRS_SQL),
+    (explore.float_last_contact, explore.FLOAT_LAST_CONTACT_SQL),
+    (explore.monthly_region_climatology, explore.MONTHLY_REGION_CLIMATOLOGY_SQL),
+    (explore.region_trends, explore.REGION_TRENDS_SQL),
+    (explore.cycle_gaps, explore.CYCLE_GAPS_SQL),
+    (predictions.prediction_request_validation, predictions.PREDICTION_REQUEST_VALIDATION_SQL),
+    (predictions.forecast_dates, predictions.FORECAST_DATES_SQL),
+    (predictions.forecast_trajectory, predictions.FORECAST_TRAJECTORY_SQL),
+    (predictions.lookup_predictions, predictions.LOOKUP_PREDICTIONS_SQL),
+    (predictions.expire_predictions, predictions.EXPIRE_PREDICTIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, job, sql, scale):
+    folder = data_dir(scale)
+    df = job(spark, folder)
+    assert_same(rows_of_spark(df), rows_of_duck(duck(folder), sql), tol=1e-6, columns=df.columns)
+
+
+def test_dedupe_snapshots_match_sql(spark):
+    from seaframe.plans import maintenance
+
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    for job, sql in ((maintenance.dedupe_float_fixes, explore.DEDUPE_FLOAT_FIXES_SQL),
+                     (maintenance.dedupe_readings, explore.DEDUPE_READINGS_SQL)):
+        df = job(spark, folder)
+        assert_same(rows_of_spark(df), rows_of_duck(con, sql), tol=1e-9, columns=df.columns)
+
+
+@pytest.mark.parametrize("job,sql,fingerprint", [
+    (reads.measurements_in_region, reads.MEASUREMENTS_IN_REGION_SQL,
+     "count(*), sum(id), sum(temperature_celsius)"),
+    (views.recent_data_view, views.RECENT_DATA_SQL,
+     "count(*), sum(coalesce(temperature_celsius, 0)), sum(coalesce(salinity_psu, 0)), "
+     "sum(coalesce(oxygen_mg_per_l, 0)), count(measurement_date)"),
+], ids=["measurements_in_region", "recent_data_view"])
+def test_large_results_match_sql_fingerprint(spark, job, sql, fingerprint):
+    folder = data_dir("sf0.01")
+    job(spark, folder).createOrReplaceTempView("result_under_test")
+    mine = spark.sql(f"SELECT {fingerprint} FROM result_under_test").collect()[0]
+    theirs = duck(folder).execute(f"SELECT {fingerprint} FROM ({sql})").fetchone()
+    assert_same([tuple(mine)], [tuple(theirs)], tol=1e-9)
