@@ -322,3 +322,25 @@ DEDUPE_READINGS_SQL = "\nUNION ALL\n".join(
     for k, t, v, e in (("temperature", "temperature_data", "temperature_celsius", "pressure_dbar"),
                        ("salinity", "salinity_data", "salinity_psu", "conductivity"),
                        ("oxygen", "oxygen_data", "oxygen_mg_per_l", "oxygen_saturation")))
+
+
+def mixed_layer_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Mixed-layer depth of every temperature profile (0.2 degree threshold from the 10 m level)."""
+    return explore.mixed_layer_depth(reading(spark, root, "temperature"))
+
+
+MIXED_LAYER_DEPTH_SQL = """
+WITH g AS (SELECT * FROM temperature_data WHERE quality_flag IN (1, 2)),
+r AS (SELECT float_id, measurement_date,
+             arg_min(depth_meters, (abs(depth_meters - 10), depth_meters, id)) AS ref_depth_m,
+             arg_min(temperature_celsius, (abs(depth_meters - 10), depth_meters, id)) AS ref_temperature
+      FROM g WHERE abs(depth_meters - 10) <= 5 GROUP BY 1, 2),
+l AS (SELECT float_id, measurement_date, count(*) AS n_levels, max(depth_meters) AS max_depth_m
+      FROM g GROUP BY 1, 2),
+b AS (SELECT g.float_id, g.measurement_date, min(g.depth_meters) AS mixed_layer_depth_m
+      FROM g JOIN r USING (float_id, measurement_date)
+      WHERE g.depth_meters > r.ref_depth_m AND abs(g.temperature_celsius - r.ref_temperature) > 0.2
+      GROUP BY 1, 2)
+SELECT r.float_id, r.measurement_date, ref_depth_m, ref_temperature, mixed_layer_depth_m, max_depth_m, n_levels
+FROM r JOIN l USING (float_id, measurement_date) LEFT JOIN b USING (float_id, measurement_date)
+"""

@@ -12,6 +12,7 @@ from seaframe.operators import anomalies as anom
 from seaframe.operators import cache as cache_ops
 from seaframe.operators import forecast as fc
 from seaframe.operators.readings import locate_readings
+from seaframe.plans.explore import HAVERSINE_SQL, LOCATED_CTE
 from seaframe.plans.common import floats, readings
 from seaframe.session import new_work_dir
 from seaframe.sources.exports import write_request_csv
@@ -228,3 +229,131 @@ def run_prediction_requests(spark: SparkSession, root: str, as_of: date = AS_OF)
     from seaframe.plans.routing import route_requests
 
     return route_requests(spark, root, as_of)
+
+
+# The located readings and valid requests together, as SQL.
+_REQ_LOCATED = VALID_REQUESTS_CTE + ", " + LOCATED_CTE.strip()[len("WITH"):]
+
+HISTORY_CTE = _REQ_LOCATED + """
+, req AS (SELECT request_id, prediction_type AS kind, region_label, latitude AS plat, longitude AS plon,
+                 horizon_days FROM valid
+          WHERE prediction_type IN ('temperature', 'salinity', 'oxygen') AND region_label IS NOT NULL),
+w AS (SELECT * FROM located WHERE measurement_date >= TIMESTAMP '2024-05-31 00:00:00'
+                              AND measurement_date < TIMESTAMP '2024-07-01 00:00:00'),
+hist AS (
+  SELECT req.request_id, CAST(w.measurement_date AS DATE) AS day,
+         round(sum(CAST(w.value AS DECIMAL(24, 8))) / count(*), 2) AS value, count(*) AS n_readings
+  FROM req JOIN w ON w.kind = req.kind AND w.ocean_region = req.region_label
+  WHERE req.plat IS NULL OR (w.latitude IS NOT NULL AND """ + HAVERSINE_SQL.format(
+    lat1="req.plat", lon1="req.plon", lat2="w.latitude", lon2="w.longitude") + """ <= 500)
+  GROUP BY 1, 2),
+fit AS (SELECT request_id,
+               CASE WHEN var_pop(day - DATE '2024-06-30') > 0 THEN regr_slope(value, day - DATE '2024-06-30') ELSE 0 END AS b,
+               CASE WHEN var_pop(day - DATE '2024-06-30') > 0 THEN regr_intercept(value, day - DATE '2024-06-30')
+                    ELSE avg(value) END AS a
+        FROM hist GROUP BY 1),
+trend AS (SELECT v.request_id, CAST(s.step AS BIGINT) AS step,
+                 CAST(DATE '2024-06-30' + CAST(s.step AS INTEGER) AS DATE) AS forecast_date,
+                 fit.a + fit.b * s.step AS value, fit.b AS slope_per_day
+          FROM valid v JOIN fit USING (request_id), unnest(range(1, v.horizon_days + 1)) AS s(step)
+          WHERE v.horizon_days > 0)
+"""
+
+DAILY_HISTORY_SQL = HISTORY_CTE + "SELECT * FROM hist"
+
+FORECAST_TREND_SQL = HISTORY_CTE + "SELECT * FROM trend"
+
+TREND_LABELS_SQL = HISTORY_CTE + """
+, lf AS (SELECT request_id, arg_max(value, step) AS f FROM trend GROUP BY 1),
+lh AS (SELECT request_id, arg_max(value, day) AS h FROM hist GROUP BY 1)
+SELECT v.request_id, CASE WHEN lf.f IS NULL OR lh.h IS NULL THEN 'stable'
+                          WHEN lf.f > lh.h THEN 'increase' ELSE 'decrease' END AS trend
+FROM valid v LEFT JOIN lf USING (request_id) LEFT JOIN lh USING (request_id)
+"""
+
+HISTORY_WITH_FORECAST_SQL = HISTORY_CTE + """
+SELECT request_id, day AS date, 'Historical' AS series_type, value AS history_value,
+       CAST(NULL AS DOUBLE) AS forecast_value FROM hist
+UNION ALL
+SELECT request_id, forecast_date, 'Forecast', NULL, value FROM trend
+"""
+
+FORECAST_DRIFT_SQL = HISTORY_CTE + """
+, start AS (SELECT h.request_id, arg_max(h.value, h.day) AS v0, v.horizon_days,
+                   CASE v.prediction_type WHEN 'temperature' THEN 0.01 WHEN 'salinity' THEN 0.001
+                        ELSE -0.001 END AS k
+            FROM hist h JOIN valid v USING (request_id) GROUP BY h.request_id, v.horizon_days, v.prediction_type),
+steps AS (
+  WITH RECURSIVE r(request_id, step, value, k, horizon_days) AS (
+    SELECT request_id, 0, v0, k, horizon_days FROM start
+    UNION ALL
+    SELECT request_id, step + 1, round(value + k * (step + 1) + 0.5 * sin(0.1 * (step + 1)), 2), k, horizon_days
+    FROM r WHERE step < horizon_days)
+  SELECT * FROM r)
+SELECT request_id, CAST(step AS BIGINT) AS step,
+       CAST(DATE '2024-06-30' + CAST(step AS INTEGER) AS DATE) AS forecast_date, value
+FROM steps WHERE step >= 1
+"""
+
+FORECAST_SCORES_SQL = HISTORY_CTE + """
+, x AS (SELECT *, day - DATE '2024-06-30' AS x, day <= DATE '2024-06-23' AS train FROM hist),
+tf AS (SELECT request_id, CASE WHEN var_pop(x) > 0 THEN regr_slope(value, x) ELSE 0 END AS b,
+              CASE WHEN var_pop(x) > 0 THEN regr_intercept(value, x) ELSE avg(value) END AS a
+       FROM x WHERE train GROUP BY 1),
+p AS (SELECT x.*, tf.a + tf.b * x.x AS pred FROM x LEFT JOIN tf USING (request_id)),
+sd AS (SELECT request_id, stddev_samp(value - pred) AS s FROM p WHERE train GROUP BY 1),
+agg AS (SELECT p.request_id, count(*) FILTER (WHERE train) AS n_train,
+               count(*) FILTER (WHERE NOT train) AS n_holdout,
+               sum(abs(pred - value)) FILTER (WHERE NOT train) AS e,
+               sum(abs(value)) FILTER (WHERE NOT train) AS act,
+               count(*) FILTER (WHERE NOT train AND abs(pred - value) <= 1.96 * sd.s) AS within
+        FROM p LEFT JOIN sd USING (request_id) GROUP BY 1)
+SELECT request_id, n_train, n_holdout,
+       CAST(CASE WHEN n_train >= 2 AND n_holdout > 0 AND act <> 0
+                 THEN floor(100 * greatest(0, 1 - e / act)) END AS BIGINT) AS model_accuracy,
+       CAST(CASE WHEN n_train >= 2 AND n_holdout > 0
+                 THEN floor(100 * within / n_holdout) END AS BIGINT) AS confidence_percentage
+FROM agg
+"""
+
+ANOMALIES_CTE = LOCATED_CTE + """
+, l AS (SELECT *, CAST(floor(depth_meters / 100) AS BIGINT) AS band, CAST(measurement_date AS DATE) AS d
+        FROM located WHERE ocean_region IS NOT NULL),
+daily AS (SELECT kind, ocean_region, band, d, count(*) AS n, sum(value) AS s, sum(value * value) AS ss
+          FROM l GROUP BY ALL),
+base AS (SELECT kind, ocean_region, band, d,
+                sum(n) OVER w AS bn, sum(s) OVER w AS bs, sum(ss) OVER w AS bss FROM daily
+         WINDOW w AS (PARTITION BY kind, ocean_region, band ORDER BY d
+                      RANGE BETWEEN INTERVAL 30 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING)),
+z AS (SELECT l.*, b.bn, (l.value - b.bs / b.bn) / sqrt((b.bss - b.bs * b.bs / b.bn) / (b.bn - 1)) AS z_score
+      FROM l JOIN base b USING (kind, ocean_region, band, d)
+      WHERE b.bn >= 10 AND (b.bss - b.bs * b.bs / b.bn) > 0),
+anomalies AS (
+  SELECT kind, id, float_id, measurement_date, depth_meters, value, ocean_region,
+         CAST(bn AS BIGINT) AS baseline_n, z_score,
+         CASE WHEN kind = 'temperature' THEN 'Temperature Spike' WHEN kind = 'salinity' THEN 'Salinity Drop'
+              ELSE 'Oxygen Depletion' END AS anomaly_type,
+         CASE WHEN abs(z_score) >= 3 THEN 'High' ELSE 'Medium' END AS severity
+  FROM z WHERE (kind = 'temperature' AND z_score > 2) OR (kind <> 'temperature' AND z_score < -2))
+"""
+
+DETECT_ANOMALIES_SQL = ANOMALIES_CTE + "SELECT * FROM anomalies"
+
+REGIONAL_ANOMALY_COUNTS_SQL = ANOMALIES_CTE + """
+SELECT ocean_region, CAST(date_trunc('month', measurement_date) AS DATE) AS month, anomaly_type, severity,
+       count(*) AS anomaly_count, count(DISTINCT float_id) AS float_count
+FROM anomalies GROUP BY 1, 2, 3, 4
+"""
+
+CACHE_PAYLOAD_CHECK_SQL = """
+SELECT id, prediction_type, problem FROM (
+  SELECT id, prediction_type, CASE
+    WHEN prediction_data IS NULL THEN 'missing'
+    WHEN NOT coalesce(json_valid(prediction_data), false) OR json_type(prediction_data) <> 'OBJECT' THEN 'invalid json'
+    WHEN prediction_type IN ('temperature', 'salinity', 'oxygen')
+         AND (coalesce(json_type(prediction_data, '$.history'), '') <> 'ARRAY'
+              OR coalesce(json_type(prediction_data, '$.forecast'), '') <> 'ARRAY') THEN 'missing series'
+    WHEN prediction_type = 'trajectory' AND coalesce(json_type(prediction_data, '$.path'), '') <> 'ARRAY' THEN 'missing series'
+    WHEN prediction_type = 'anomaly' AND coalesce(json_type(prediction_data, '$.anomalies'), '') <> 'ARRAY' THEN 'missing series'
+  END AS problem FROM prediction_cache) WHERE problem IS NOT NULL
+"""

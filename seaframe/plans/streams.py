@@ -48,3 +48,16 @@ def stream_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:
     paths = {k: _paths(root, t) for k, (t, _, _) in READING_KINDS.items()}
     jobs.anomaly_alerts(spark, paths, floats(spark, root), out, ckpt)
     return jobs.read_alerts(spark, out)
+
+
+STREAM_LATEST_POSITIONS_SQL = """
+SELECT float_id, id AS fix_id, measurement_date, latitude, longitude, ocean_region, status FROM (
+  SELECT *, row_number() OVER (PARTITION BY float_id ORDER BY measurement_date DESC, id DESC) AS rn
+  FROM argo_floats) WHERE rn = 1
+"""
+
+STREAM_DAILY_BAND_MEANS_SQL = """
+SELECT CAST(measurement_date AS DATE) AS day, CAST(floor(depth_meters / 100) * 100 AS BIGINT) AS band_m,
+       count(*) AS n_readings, avg(temperature_celsius) AS mean_temperature
+FROM temperature_data GROUP BY 1, 2
+"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from seaframe.plans import explore, predictions, reads, views
+from seaframe.plans import explore, predictions, reads, streams, views
 from tests.oracle import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -39,11 +39,23 @@ CASES = [
     (explore.monthly_region_climatology, explore.MONTHLY_REGION_CLIMATOLOGY_SQL),
     (explore.region_trends, explore.REGION_TRENDS_SQL),
     (explore.cycle_gaps, explore.CYCLE_GAPS_SQL),
+    (explore.mixed_layer_depth, explore.MIXED_LAYER_DEPTH_SQL),
     (predictions.prediction_request_validation, predictions.PREDICTION_REQUEST_VALIDATION_SQL),
     (predictions.forecast_dates, predictions.FORECAST_DATES_SQL),
     (predictions.forecast_trajectory, predictions.FORECAST_TRAJECTORY_SQL),
     (predictions.lookup_predictions, predictions.LOOKUP_PREDICTIONS_SQL),
     (predictions.expire_predictions, predictions.EXPIRE_PREDICTIONS_SQL),
+    (predictions.daily_history, predictions.DAILY_HISTORY_SQL),
+    (predictions.forecast_trend, predictions.FORECAST_TREND_SQL),
+    (predictions.forecast_drift, predictions.FORECAST_DRIFT_SQL),
+    (predictions.forecast_scores, predictions.FORECAST_SCORES_SQL),
+    (predictions.trend_labels, predictions.TREND_LABELS_SQL),
+    (predictions.history_with_forecast, predictions.HISTORY_WITH_FORECAST_SQL),
+    (predictions.detect_anomalies, predictions.DETECT_ANOMALIES_SQL),
+    (predictions.regional_anomaly_counts, predictions.REGIONAL_ANOMALY_COUNTS_SQL),
+    (predictions.cache_payload_check, predictions.CACHE_PAYLOAD_CHECK_SQL),
+    (streams.stream_latest_positions, streams.STREAM_LATEST_POSITIONS_SQL),
+    (streams.stream_daily_band_means, streams.STREAM_DAILY_BAND_MEANS_SQL),
 ]
 
 
