@@ -303,3 +303,18 @@ def mixed_layer_depth(temperature: DataFrame, ref_depth: float = 10.0, ref_windo
     return out.select(*keys, F.col("_ref.depth").alias("ref_depth_m"),
                       F.col("_ref.t").alias("ref_temperature"), "mixed_layer_depth_m",
                       "max_depth_m", "n_levels")
+
+
+def drift_speed_by_region(legs: DataFrame, fixes: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Float drift speed per stored region of the leg's end fix and month: legs, mean, median, p90.
+
+    ``legs`` are trajectory rows (id, measurement_date, speed_kmh); legs without a speed (first
+    fixes, zero elapsed time) are left out. Quantiles come from mergeable sketches.
+    """
+    q = F.percentile_approx("speed_kmh", [0.5, 0.9], accuracy)
+    return (legs.where(F.col("speed_kmh").isNotNull())
+            .join(fixes.select("id", "ocean_region"), "id", "inner")
+            .groupBy("ocean_region", month_start("measurement_date").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_legs"), F.avg("speed_kmh").alias("mean_speed_kmh"), q.alias("_q"))
+            .select("ocean_region", "month", "n_legs", "mean_speed_kmh",
+                    F.col("_q")[0].alias("p50_speed_kmh"), F.col("_q")[1].alias("p90_speed_kmh")))

@@ -344,3 +344,9 @@ b AS (SELECT g.float_id, g.measurement_date, min(g.depth_meters) AS mixed_layer_
 SELECT r.float_id, r.measurement_date, ref_depth_m, ref_temperature, mixed_layer_depth_m, max_depth_m, n_levels
 FROM r JOIN l USING (float_id, measurement_date) LEFT JOIN b USING (float_id, measurement_date)
 """
+
+
+def drift_speed_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of float drift speed per region and month, from the trajectories."""
+    fl = floats(spark, root)
+    return explore.drift_speed_by_region(explore.trajectories(fl), fl)

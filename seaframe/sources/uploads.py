@@ -166,11 +166,18 @@ def column_ok(headers: DataFrame) -> DataFrame:
 def file_offsets(headers: DataFrame, data: DataFrame) -> DataFrame:
     """Per file, an id offset such that offset + line_no is unique across files (gaps allowed).
 
-    Files are ordered by arrival; the window runs over one row per file.
+    Files are ordered by arrival. The prefix sum runs per arrival day, plus a prefix over the
+    per-day totals, so no window holds more than one day of files or one row per day.
     """
     from pyspark.sql import Window
 
     last = data.groupBy(*FILE_KEY).agg(F.max("line_no").alias("_last"))
-    files = headers.select(*FILE_KEY).join(last, list(FILE_KEY), "left").fillna({"_last": 1})
-    w = Window.orderBy("received_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    return files.select(*FILE_KEY, F.coalesce(F.sum("_last").over(w), F.lit(0)).alias("_offset"))
+    files = (headers.select(*FILE_KEY).join(last, list(FILE_KEY), "left").fillna({"_last": 1})
+             .withColumn("_rday", F.to_date("received_at")))
+    in_day = (Window.partitionBy("_rday").orderBy("received_at", "file_name")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    files = files.withColumn("_before", F.coalesce(F.sum("_last").over(in_day), F.lit(0)))
+    days = files.groupBy("_rday").agg(F.sum("_last").alias("_day_total"))
+    earlier_days = Window.orderBy("_rday").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("_rday", F.coalesce(F.sum("_day_total").over(earlier_days), F.lit(0)).alias("_day_offset"))
+    return files.join(days, "_rday").select(*FILE_KEY, (F.col("_day_offset") + F.col("_before")).alias("_offset"))

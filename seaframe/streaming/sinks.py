@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,13 @@ def batch_folder(output: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
-    """Write one micro-batch's rows; a replay of the same batch replaces its own earlier attempt."""
-    df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
+    """Write one micro-batch's rows to a new attempt folder of that batch.
+
+    A batch replayed after a restart writes a second, identical attempt; readers keep one attempt
+    per batch, so nothing is ever deleted and no row counts twice.
+    """
+    target = f"{batch_folder(output, batch_id)}/attempt=a{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(target)
 
 
 def batch_writer(output: str, transform: Callable[[DataFrame, int], DataFrame]):
@@ -32,7 +39,9 @@ def read_batches(spark: SparkSession, output: str, before: int | None = None) ->
     df = spark.read.parquet(output)
     if before is not None:
         df = df.where(F.col("batch_id") < F.lit(before))
-    return df
+    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
+        F.min("attempt").alias("attempt"))
+    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:

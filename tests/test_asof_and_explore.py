@@ -16,6 +16,7 @@ FIX_SCHEMA = ("id long, float_id string, latitude double, longitude double, meas
 
 
 def test_locate_carries_fixes_across_days_and_breaks_ties_by_id(spark):
+    # Made-up fixes and readings of three floats.
     t = datetime
     fixes = spark.createDataFrame([
         (1, "A", 1.0, 1.0, t(2024, 1, 1, 12), "R1"),
@@ -75,3 +76,28 @@ def test_band_quantiles_within_rank_tolerance(spark):
                 assert vals[target - 1] == got
             else:
                 assert min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_drift_speed_summary_counts_every_leg(spark):
+    from seaframe.plans.explore import drift_speed_by_region
+
+    folder = data_dir("sf0.01")
+    legs = explore.trajectories(floats(spark, folder)).where(F.col("speed_kmh").isNotNull())
+    got = drift_speed_by_region(spark, folder)
+    assert got.agg(F.sum("n_legs")).first()[0] == legs.count()
+    for r in got.collect():
+        assert r.p50_speed_kmh <= r.p90_speed_kmh
+
+
+def test_streamed_alerts_equal_batch_detection_in_one_batch(spark):
+    from seaframe.plans import predictions, streams
+
+    folder = data_dir("sf0.01")
+    cols = ["kind", "id", "z_score", "anomaly_type", "severity", "baseline_n"]
+    streamed = streams.stream_anomaly_alerts(spark, folder).select(cols).collect()
+    batch = predictions.detect_anomalies(spark, folder).select(cols).collect()
+    def key(r):
+        return (r.kind, r.id)
+
+    assert [(key(r), r.anomaly_type, r.severity, r.baseline_n) for r in sorted(streamed, key=key)] == \
+           [(key(r), r.anomaly_type, r.severity, r.baseline_n) for r in sorted(batch, key=key)]

@@ -113,6 +113,7 @@ def test_incremental_import_survives_restart(spark, tmp_root):
 def test_latest_positions_ignore_late_older_fixes(spark, tmp_root):
     src = os.path.join(tmp_root, "fixes")
 
+    # Made-up fixes: float A gets an older fix late, float B a newer one.
     def fixes(rows):
         return spark.createDataFrame(
             [(i, f, None, None, la, 0.0, t, "R", "active", None, None) for i, f, la, t in rows], ARGO_FLOATS)

@@ -24,6 +24,7 @@ def test_streaming_import_equals_batch_rules(spark):
 
 
 def test_upsert_keeps_newest_per_float_and_cycle(spark, tmp_root):
+    # Made-up stored fixes and updates.
     t = datetime(2024, 1, 1)
     current = spark.createDataFrame([
         (1, "A", None, 5, 1.0, 1.0, t, "R", "active", None, None),
