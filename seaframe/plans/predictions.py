@@ -138,8 +138,13 @@ def export_forecast_csv(spark: SparkSession, root: str, as_of: date = AS_OF) ->
 
 
 def detect_anomalies(spark: SparkSession, root: str, z: float = 2.0, high: float = 3.0) -> DataFrame:
-    """Readings far from the previous 30 days of their kind, region and 100 m band."""
-    return anom.detect_anomalies(locate_readings(floats(spark, root), readings(spark, root)), z, high)
+    """Readings far from the previous 30 days of their kind, region and 100 m band.
+
+    The located readings feed both the baselines and the scoring, so they are checkpointed once
+    instead of being located twice.
+    """
+    located = locate_readings(floats(spark, root), readings(spark, root)).checkpoint()
+    return anom.detect_anomalies(located, z, high)
 
 
 def regional_anomaly_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -37,7 +37,7 @@ def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     # Anomaly requests: anomalies of the region within the request's horizon before as_of.
     asks = valid.where((F.col("prediction_type") == "anomaly") & F.col("region_label").isNotNull())
     keys = asks.select(F.col("region_label").alias("ocean_region"), "horizon_days").distinct()
-    found = anom.detect_anomalies(locate_readings(fl, readings(spark, root)))
+    found = anom.detect_anomalies(locate_readings(fl, readings(spark, root)).checkpoint())
     day = F.to_date("measurement_date")
     in_window = found.join(keys, "ocean_region").where(
         (day > F.date_sub(F.lit(as_of), F.col("horizon_days").cast("int"))) & (day <= F.lit(as_of)))
