@@ -9,7 +9,7 @@ from seaframe.operators import explore
 from seaframe.operators.asof import locate
 from seaframe.operators.readings import locate_readings
 from seaframe.plans.common import floats, readings
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 FIX_SCHEMA = ("id long, float_id string, latitude double, longitude double, measurement_date timestamp_ntz, "
               "ocean_region string")

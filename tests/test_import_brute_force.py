@@ -10,7 +10,7 @@ import pytest
 
 from seaframe.plans.imports import kept_floats, kept_readings, parse_uploads, rejected_lines
 from seaframe.sources.tables import read_table
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 NULLS = {"", "NA", "N/A", "null", "NULL", "NaN", "nan"}
 NUM = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")

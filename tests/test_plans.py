@@ -3,7 +3,7 @@
 import pytest
 
 from seaframe.plans import explore, predictions, reads, views
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 JVM_ONLY = [reads.measurement_list, reads.measurement_list_region, reads.measurements_in_region,
             views.latest_measurements_view, views.latest_temperature_readings, views.recent_data_view,

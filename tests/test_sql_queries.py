@@ -1,9 +1,9 @@
-"""Each job equals its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job equals the SQL statement of its result, run by DuckDB over the same Parquet tables."""
 
 import pytest
 
 from seaframe.plans import explore, predictions, reads, streams, views
-from tests.oracle import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
+from tests.sql_check import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
     (reads.float_statistics, reads.FLOAT_STATISTICS_SQL),

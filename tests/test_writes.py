@@ -11,7 +11,7 @@ from seaframe.operators.maintenance import upsert_fixes
 from seaframe.plans import catalog, imports, maintenance, predictions, reads, streams
 from seaframe.schemas import ARGO_FLOATS
 from seaframe.sources.tables import read_table
-from tests.oracle import data_dir
+from tests.sql_check import data_dir
 
 
 def test_streaming_import_equals_batch_rules(spark):
