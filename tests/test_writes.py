@@ -87,3 +87,42 @@ def test_stored_payloads_hold_history_and_forecast(spark):
         assert len(data["forecast"]) == len(f)
         assert all(abs(p["value"] - v) < 1e-9 and p["date"] == d for p, (d, v) in zip(data["forecast"], f))
         assert row.expires_at == datetime(2024, 7, 1)
+
+
+def test_forecast_csv_files_hold_the_series_in_date_order(spark):
+    folder = data_dir("sf0.01")
+    lines = predictions.export_forecast_csv(spark, folder).collect()
+    series = predictions.history_with_forecast(spark, folder).collect()
+    by_request = {}
+    for r in lines:
+        by_request.setdefault(r.request_id, {})[r.line_no] = r.line
+    want = {}
+    for r in series:
+        value = r.history_value if r.series_type == "Historical" else r.forecast_value
+        want.setdefault(r.request_id, []).append((r.date.isoformat(), value, r.series_type))
+    assert set(by_request) == set(want)
+    for rid, got in by_request.items():
+        assert got[1] == "Date,Value,Type"
+        rows = sorted(want[rid])
+        assert len(got) == len(rows) + 1
+        for i, (d, v, kind) in enumerate(rows, start=2):
+            day, text, label = got[i].split(",")
+            assert (day, label) == (d, kind)
+            assert len(text.split(".")[1]) == 2 and abs(float(text) - v) <= 0.005 + 1e-9
+
+
+def test_registered_names_answer_sql(spark):
+    folder = data_dir("sf0.01")
+    counts = {r.object_name: (r.object_type, r.row_count) for r in catalog.register_ocean_tables(spark, folder).collect()}
+    assert counts["argo_floats"] == ("table", read_table(spark, folder, "argo_floats").count())
+    assert counts["prediction_cache"][0] == "table"
+    assert counts["regional_summary"] == ("view", reads.regional_summary_view(spark, folder).count())
+    assert spark.sql("SELECT count(*) FROM latest_measurements").first()[0] == counts["latest_measurements"][1]
+
+
+def test_missing_tables_register_empty_with_their_schema(spark, tmp_root):
+    read_table(spark, data_dir("sf0.001"), "argo_floats").write.parquet(os.path.join(tmp_root, "argo_floats.parquet"))
+    counts = {r.object_name: r.row_count for r in catalog.register_ocean_tables(spark, tmp_root).collect()}
+    assert counts["argo_floats"] > 0 and counts["temperature_data"] == 0 and counts["prediction_cache"] == 0
+    assert counts["recent_data"] == counts["argo_floats"]
+    assert spark.table("oxygen_data").schema["oxygen_mg_per_l"].dataType.typeName() == "double"
