@@ -39,6 +39,11 @@ def parse_uploads(lines: DataFrame, materialize: bool = True) -> ParsedUploads:
     file status are checkpointed once, so the reports and appends that follow reuse them instead
     of parsing again, and a lost executor does not send the job back to the raw lines."""
     headers, data = up.split_files(lines)
+    return parse_files(headers, data, materialize)
+
+
+def parse_files(headers: DataFrame, data: DataFrame, materialize: bool = True) -> ParsedUploads:
+    """Typed rows and file status from file headers and data lines with their cells."""
     if materialize:
         headers, data = headers.checkpoint(), data.checkpoint()
     fl = up.float_rows(headers, data)
@@ -188,3 +193,41 @@ def upsert_float_fixes(spark: SparkSession, root: str) -> DataFrame:
     p = _parsed(spark, root)
     updates = kept_floats(p).join(up.file_offsets(p.headers, p.data), list(up.FILE_KEY))
     return upsert_fixes(spark, current, updates, new_work_dir(spark, "floats-snapshot"))
+
+
+def import_csv(spark: SparkSession, store: OceanStore, path: str, kind: str,
+               now: datetime | None = None) -> DataFrame:
+    """Import CSV files at ``path`` as one file of ``kind`` into ``store``; returns its report row.
+
+    The file lands whole or not at all: floats rows are cleaned row by row, and a reading file with
+    a NULL depth or value after cleaning lands nothing. An unsupported kind raises ``ValueError``.
+    """
+    from seaframe.sources.csvfiles import read_csv_upload
+
+    received = _now(now)
+    headers, data = read_csv_upload(spark, path, kind, received)
+    p = parse_files(headers, data)
+    if kind == "floats":
+        append_floats(store, p, received)
+    else:
+        append_readings(store, p)
+    return p.status.drop("null_rows")
+
+
+def import_all_csv(spark: SparkSession, store: OceanStore, paths: dict[str, str],
+                   now: datetime | None = None) -> DataFrame:
+    """Import one path per kind, floats first; a missing path is skipped. One report row per kind."""
+    from seaframe.sources.tables import path_exists
+
+    reports = []
+    for kind in KINDS:
+        path = paths.get(kind)
+        if path and path_exists(spark, path):
+            reports.append(import_csv(spark, store, path, kind, now).select(
+                "kind", "rows_kept", "accepted"))
+    if not reports:
+        return spark.createDataFrame([], "kind string, rows_kept bigint, accepted boolean")
+    out = reports[0]
+    for r in reports[1:]:
+        out = out.unionByName(r)
+    return out

@@ -74,16 +74,8 @@ IMPORT_COLUMNS = ("kind", "file_name", "received_at", "line_no", "float_id", "me
                   "depth_meters", "value", "quality_flag", "extra")
 
 
-def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
-                     dedupe_horizon: str = "30 days") -> None:
-    """Clean and append every newly received reading line once; bad rows are dropped, not the file.
-
-    Lines are imported one by one against their file's header, so a file's lines may arrive over
-    several micro-batches. Headers seen so far are kept in the output; data lines whose header has
-    not arrived yet wait in a pending snapshot carried from batch to batch. Copies of a stored line
-    (same file, arrival time and line number) are dropped by the streaming state, which keeps keys
-    for ``dedupe_horizon`` past their arrival time.
-    """
+def _line_importer(spark: SparkSession, output: str):
+    """A foreachBatch function importing a micro-batch of upload lines, line by line."""
     out_rows = os.path.join(output, "rows")
     out_headers = os.path.join(output, "headers")
     out_pending = os.path.join(output, "pending")
@@ -109,6 +101,21 @@ def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoi
                           & F.col("value").isNotNull()).select(*IMPORT_COLUMNS)
         write_batch(kept, out_rows, batch_id)
 
+    return run
+
+
+def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
+                     dedupe_horizon: str = "30 days") -> None:
+    """Clean and append every newly received reading line once; bad rows are dropped, not the file.
+
+    Lines are imported one by one against their file's header, so a file's lines may arrive over
+    several micro-batches. Headers seen so far are kept in the output; data lines whose header has
+    not arrived yet wait in a pending snapshot carried from batch to batch. Copies of a stored line
+    (same file, arrival time and line number) are dropped by the streaming state, which keeps keys
+    for ``dedupe_horizon`` past their arrival time.
+    """
+    run = _line_importer(spark, output)
+
     src = (spark.readStream.schema(UPLOAD_LINES).option("maxFilesPerTrigger", 1).parquet(lines_path)
            .withColumn("_event", F.col("received_at").cast("timestamp"))
            .withWatermark("_event", dedupe_horizon)
@@ -116,6 +123,30 @@ def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoi
     run_available(_start(src, "append", run, checkpoint))
 
 
+def import_csv_folder(spark: SparkSession, folder: str, kind: str, output: str, checkpoint: str) -> None:
+    """Clean and append each CSV file of one reading ``kind`` arriving in ``folder``, once.
+
+    The binary-file source lists new files and remembers them in the checkpoint, so a restart or a
+    rerun imports no file twice. Each file becomes upload lines (file path, modification time,
+    1-based line numbers) and goes through the same line import as uploaded lines; one file is
+    read by one task, which suits a stream of arriving files.
+    """
+    if kind not in READING_KINDS:
+        raise ValueError(f"unsupported reading kind: {kind!r}")
+    files = (spark.readStream.format("binaryFile")
+             .schema("path string, modificationTime timestamp, length bigint, content binary")
+             .option("pathGlobFilter", "*.csv")
+             .option("maxFilesPerTrigger", 100).load(folder))
+    text = F.decode(F.col("content"), "UTF-8")
+    lines = files.select(
+        F.col("path").alias("file_name"), F.lit(kind).alias("kind"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("received_at"),
+        F.posexplode(F.split(text, "\n")).alias("_pos", "line"))
+    lines = lines.select("file_name", "kind", (F.col("_pos") + 1).cast("bigint").alias("line_no"),
+                         "line", "received_at")
+    run_available(_start(lines, "append", _line_importer(spark, output), checkpoint))
+
+
 def read_imported(spark: SparkSession, output: str) -> DataFrame:
     df = read_batches(spark, os.path.join(output, "rows"))
     if df is None:

@@ -22,7 +22,7 @@ def _uploads(spark):
     # Made-up upload files exercising the cleaning rules.
     rows = (
         _file("in/floats/a.csv", "floats", R1, [
-            "﻿float_id,latitude,longitude,measurement_date,cycle_number,comment\r",
+            "\ufefffloat_id,latitude,longitude,measurement_date,cycle_number,comment\r",
             '"2900001",10.5,-20.25,2024-01-15T10:00:00Z,3.0,"note, with comma"',
             "NA,1,1,2024-01-15,1,x",
             "2900002,,5,2024-01-15,1,x",
@@ -126,3 +126,58 @@ def test_latest_positions_ignore_late_older_fixes(spark, tmp_root):
     jobs.latest_positions(spark, src + "/*", out, ckpt)
     got = {r.float_id: (r.fix_id, r.latitude) for r in jobs.read_latest_positions(spark, out).collect()}
     assert got == {"A": (1, 1.0), "B": (4, 6.0)}
+
+
+def test_csv_files_on_disk_import_by_header_name(spark, tmp_root):
+    import pytest
+
+    from seaframe.plans.imports import import_all_csv, import_csv
+
+    # Made-up CSV files: a floats file with a byte-order mark, quotes and CRLF line ends,
+    # and a temperature file with a blank value that rejects the whole file.
+    floats_csv = os.path.join(tmp_root, "floats.csv")
+    with open(floats_csv, "w", encoding="utf-8", newline="") as fh:
+        fh.write("\ufeffstatus,float_id,latitude,longitude,measurement_date\r\n"
+                 'inactive,"2900001",10.5,-20.25,2024-01-15T10:00:00Z\r\n'
+                 "\r\n"
+                 "active,2900002,95,5,2024-01-15\r\n"
+                 "active,2900003,1,5,01/20/2024 06:30\r\n")
+    temp_csv = os.path.join(tmp_root, "temperature.csv")
+    with open(temp_csv, "w", encoding="utf-8") as fh:
+        fh.write("float_id,measurement_date,depth_meters,temperature_celsius\n"
+                 "2900001,2024-01-15,10,12.5\n2900001,2024-01-15,20,\n")
+    store = OceanStore(spark, os.path.join(tmp_root, "store"))
+    report = import_csv(spark, store, floats_csv, "floats", datetime(2024, 6, 30)).first()
+    assert (report.reason, report.rows_kept, report.data_lines) == ("ok", 2, 3)
+    rows = {r.float_id: r for r in store.table("argo_floats").collect()}
+    assert set(rows) == {"2900001", "2900003"}
+    assert (rows["2900001"].status, rows["2900001"].ocean_region) == ("inactive", "Unknown")
+    assert rows["2900003"].measurement_date == datetime(2024, 1, 20, 6, 30)
+    assert len({r.id for r in rows.values()}) == 2
+    kinds = {r.kind: r for r in import_all_csv(spark, store, {"temperature": temp_csv,
+                                                              "oxygen": os.path.join(tmp_root, "none.csv")}).collect()}
+    assert set(kinds) == {"temperature"} and not kinds["temperature"].accepted
+    assert store.table("temperature_data").count() == 0
+    with pytest.raises(ValueError, match="chlorophyll"):
+        import_csv(spark, store, temp_csv, "chlorophyll")
+
+
+def test_csv_folder_stream_imports_each_file_once(spark, tmp_root):
+    # Made-up reading files arriving in a folder; one row has a blank value and is dropped.
+    folder = os.path.join(tmp_root, "incoming")
+    os.makedirs(folder)
+
+    def put(name, body):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(body)
+
+    put("a.csv", "float_id,measurement_date,temperature_celsius,depth_meters\n1,2024-01-01,10.5,5\n1,2024-01-01,,10\n")
+    put("b.csv", "depth_meters,float_id,temperature_celsius,measurement_date\r\n0,2,11.0,2024-01-02T00:00:00Z\r\n")
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    jobs.import_csv_folder(spark, folder, "temperature", out, ckpt)
+    assert jobs.read_imported(spark, out).count() == 2
+    put("c.csv", "float_id,measurement_date,temperature_celsius\n3,2024-01-03,9.0\n")
+    jobs.import_csv_folder(spark, folder, "temperature", out, ckpt)
+    jobs.import_csv_folder(spark, folder, "temperature", out, ckpt)
+    got = {(r.float_id, r.depth_meters, r.value) for r in jobs.read_imported(spark, out).collect()}
+    assert got == {("1", 5.0, 10.5), ("2", 0.0, 11.0), ("3", 0.0, 9.0)}
