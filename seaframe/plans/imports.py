@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaframe.schemas import READING_KINDS
-from seaframe.session import new_work_dir
+from seaframe.session import new_work_dir, materialize
 from seaframe.sources import uploads as up
 from seaframe.sources.tables import OceanStore, read_table
 
@@ -34,25 +34,25 @@ class ParsedUploads:
     status: DataFrame
 
 
-def parse_uploads(lines: DataFrame, materialize: bool = True) -> ParsedUploads:
-    """Split, parse and validate the uploads. With ``materialize`` the parsed lines, typed rows and
+def parse_uploads(lines: DataFrame, checkpointed: bool = True) -> ParsedUploads:
+    """Split, parse and validate the uploads. With ``checkpointed`` the parsed lines, typed rows and
     file status are checkpointed once, so the reports and appends that follow reuse them instead
     of parsing again, and a lost executor does not send the job back to the raw lines."""
     headers, data = up.split_files(lines)
-    return parse_files(headers, data, materialize)
+    return parse_files(headers, data, checkpointed)
 
 
-def parse_files(headers: DataFrame, data: DataFrame, materialize: bool = True) -> ParsedUploads:
+def parse_files(headers: DataFrame, data: DataFrame, checkpointed: bool = True) -> ParsedUploads:
     """Typed rows and file status from file headers and data lines with their cells."""
-    if materialize:
-        headers, data = headers.checkpoint(), data.checkpoint()
+    if checkpointed:
+        headers, data = materialize(headers), materialize(data)
     fl = up.float_rows(headers, data)
     rd = up.reading_rows(headers, data)
-    if materialize:
-        fl, rd = fl.checkpoint(), rd.checkpoint()
+    if checkpointed:
+        fl, rd = materialize(fl), materialize(rd)
     status = up.file_status(headers, data, fl, rd)
-    if materialize:
-        status = status.checkpoint()
+    if checkpointed:
+        status = materialize(status)
     return ParsedUploads(headers, data, fl, rd, status)
 
 
@@ -128,7 +128,7 @@ def import_all_uploads(spark: SparkSession, root: str, now: datetime | None = No
     """Import floats files, then reading files; per kind, files received and accepted, rows landed."""
     p = _parsed(spark, root)
     store = _store(spark, root)
-    status = p.status.checkpoint()
+    status = materialize(p.status)
     append_floats(store, p, now)
     append_readings(store, p)
     kinds = spark.createDataFrame([(k,) for k in KINDS], "kind string")

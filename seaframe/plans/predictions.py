@@ -14,7 +14,7 @@ from seaframe.operators import forecast as fc
 from seaframe.operators.readings import locate_readings
 from seaframe.plans.explore import HAVERSINE_SQL, LOCATED_CTE
 from seaframe.plans.common import floats, readings
-from seaframe.session import new_work_dir
+from seaframe.session import new_work_dir, materialize
 from seaframe.sources.exports import write_request_csv
 from seaframe.sources.tables import OceanStore, read_table
 
@@ -143,7 +143,7 @@ def detect_anomalies(spark: SparkSession, root: str, z: float = 2.0, high: float
     The located readings feed both the baselines and the scoring, so they are checkpointed once
     instead of being located twice.
     """
-    located = locate_readings(floats(spark, root), readings(spark, root)).checkpoint()
+    located = materialize(locate_readings(floats(spark, root), readings(spark, root)))
     return anom.detect_anomalies(located, z, high)
 
 
@@ -178,7 +178,7 @@ def store_predictions(spark: SparkSession, root: str, as_of: date = AS_OF, now:
                       ttl_hours: float = 24.0) -> DataFrame:
     """Append each forecast request's result to the prediction cache; returns the appended rows."""
     valid = valid_requests(spark, root)
-    history = history_for(spark, root, valid, as_of).checkpoint()
+    history = materialize(history_for(spark, root, valid, as_of))
     reqs = fc.forecast_requests(valid)
     rows = cache_ops.prediction_rows(reqs, history, fc.forecast_trend(history, valid, as_of),
                                      fc.forecast_scores(history, as_of), now, timedelta(hours=ttl_hours))

@@ -13,6 +13,7 @@ from seaframe.operators.joins import latest_fix_per_float
 from seaframe.operators.readings import locate_readings
 from seaframe.plans.common import floats, readings
 from seaframe.plans.predictions import history_for, valid_requests
+from seaframe.session import materialize
 
 # Most extreme anomalies listed per anomaly request (a top-k report; the count covers all of them).
 TOP_ANOMALIES = 10
@@ -25,10 +26,10 @@ def _series(df: DataFrame, date_col: str, name: str) -> DataFrame:
 
 
 def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    valid = valid_requests(spark, root).checkpoint()
+    valid = materialize(valid_requests(spark, root))
     fl = floats(spark, root)
 
-    history = history_for(spark, root, valid, as_of).checkpoint()
+    history = materialize(history_for(spark, root, valid, as_of))
     trend = fc.forecast_trend(history, valid, as_of)
     scores = fc.forecast_scores(history, as_of)
     labels = fc.trend_labels(valid, history, trend)
@@ -37,7 +38,7 @@ def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     # Anomaly requests: anomalies of the region within the request's horizon before as_of.
     asks = valid.where((F.col("prediction_type") == "anomaly") & F.col("region_label").isNotNull())
     keys = asks.select(F.col("region_label").alias("ocean_region"), "horizon_days").distinct()
-    found = anom.detect_anomalies(locate_readings(fl, readings(spark, root)).checkpoint())
+    found = anom.detect_anomalies(materialize(locate_readings(fl, readings(spark, root))))
     day = F.to_date("measurement_date")
     in_window = found.join(keys, "ocean_region").where(
         (day > F.date_sub(F.lit(as_of), F.col("horizon_days").cast("int"))) & (day <= F.lit(as_of)))

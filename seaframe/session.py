@@ -56,3 +56,9 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_dir(spark)
     # getCheckpointDir() already holds a per-application sub folder; runs get their own below it.
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` (cutting its lineage) into the shared checkpoint folder."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -13,6 +13,7 @@ from seaframe.operators.asof import locate
 from seaframe.schemas import ALL_TABLES, KIND_ORDER, READING_KINDS, UPLOAD_LINES
 from seaframe.sources import uploads as up
 from seaframe.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available, write_batch
+from seaframe.session import materialize
 
 
 def _stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
@@ -93,7 +94,7 @@ def _line_importer(spark: SparkSession, output: str):
         if waiting is not None:
             waiting = waiting.where(F.col("batch_id") == F.lit(batch_id - 1)).drop("batch_id")
             data = data.unionByName(waiting)
-        data = data.checkpoint()
+        data = materialize(data)
         known = headers.select(*up.FILE_KEY)
         write_batch(data.join(known, list(up.FILE_KEY), "left_anti"), out_pending, batch_id)
         rows = up.reading_rows(headers, data.join(known, list(up.FILE_KEY), "left_semi"))
@@ -183,7 +184,7 @@ def anomaly_alerts(spark: SparkSession, reading_paths: dict[str, str], fixes: Da
     alerts_dir = os.path.join(output, "alerts")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        located = locate(batch, fixes).checkpoint()
+        located = materialize(locate(batch, fixes))
         write_batch(anom.daily_band_sums(located), sums_dir, batch_id)
         sums = read_batches(spark, sums_dir).where(F.col("batch_id") <= F.lit(batch_id))
         daily = sums.groupBy(*anom.BASELINE_KEYS, "_day").agg(

@@ -52,7 +52,7 @@ def _uploads(spark):
 
 
 def test_file_report_and_rejections(spark):
-    p = parse_uploads(_uploads(spark), materialize=False)
+    p = parse_uploads(_uploads(spark), checkpointed=False)
     report = {(r.file_name, r.received_at): r for r in p.status.collect()}
     assert (report[("in/floats/a.csv", R1)].reason, report[("in/floats/a.csv", R1)].rows_kept) == ("ok", 2)
     assert report[("in/floats/a.csv", R1)].data_lines == 6
@@ -83,7 +83,7 @@ def test_appends_land_with_new_unique_ids(spark, tmp_root):
     spark.createDataFrame([(100, "2900001", None, 1, 0.0, 0.0, datetime(2024, 1, 1), "X", "active", None, None)],
                           ARGO_FLOATS).write.parquet(os.path.join(base, "argo_floats.parquet"))
     store = OceanStore(spark, os.path.join(tmp_root, "store"), base=base)
-    p = parse_uploads(_uploads(spark), materialize=False)
+    p = parse_uploads(_uploads(spark), checkpointed=False)
     append_floats(store, p, datetime(2024, 6, 30))
     append_readings(store, p)
     fl = store.table("argo_floats").collect()
