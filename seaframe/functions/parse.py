@@ -35,9 +35,10 @@ def null_token(x) -> Column:
 
 
 def parse_double(x) -> Column:
-    """Trimmed decimal or exponent text as a double; anything else is NULL."""
+    """Trimmed decimal or exponent text as a finite double; anything else (overflow too) is NULL."""
     t = strip(x)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    d = F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def parse_integral(x) -> Column:

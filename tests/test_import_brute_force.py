@@ -32,7 +32,8 @@ def _num(s):
     s = _cell(s)
     if s is None or not NUM.match(_strip(s)):
         return None
-    return float(_strip(s))
+    value = float(_strip(s))
+    return value if abs(value) < float("inf") else None
 
 
 def _int(s):
