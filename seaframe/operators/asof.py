@@ -3,13 +3,15 @@
 Spark has no native as-of join. A single window per float would put a busy float's whole history
 in one task, so the work is split by (float, calendar day):
 
-1. the last fix of every (float, day) is an aggregate;
-2. for every day with readings, the last fix of any strictly earlier day (the carry-in) comes from
+1. all depths of a profile share its time, so the match is computed for the distinct
+   (float, time) keys of the readings only;
+2. the last fix of every (float, day) is an aggregate;
+3. for every day with readings, the last fix of any strictly earlier day (the carry-in) comes from
    a window per float over those per-day rows, whose size is bounded by the calendar, not the data;
-3. readings, that day's fixes and the carry-in row meet in one window per (float, day), where a
-   running maximum of (fix time, fix id) picks the match.
-
-Readings are shuffled once, by (float, day).
+4. the keys, that day's fixes and the carry-in row meet in one window per (float, day), where a
+   running maximum of (fix time, fix id) picks the match;
+5. the readings get their key's match by a shuffled hash join on (float, time), which spreads a
+   busy float over many tasks and needs no sort of the readings.
 """
 
 from __future__ import annotations
@@ -30,6 +32,14 @@ def locate(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     clash = [c for c in FIX_FIELDS if c in r_cols]
     if clash:
         raise ValueError(f"readings already have columns {clash}")
+    keys = readings.select("float_id", "measurement_date").distinct()
+    matched = locate_keys(keys, fixes)
+    out = readings.join(matched.hint("shuffle_hash"), ["float_id", "measurement_date"], "left")
+    return out.select(*r_cols, *FIX_FIELDS)
+
+
+def locate_keys(keys: DataFrame, fixes: DataFrame) -> DataFrame:
+    """Distinct (float_id, measurement_date) keys with the fields of their as-of fix."""
     fx = fixes.select(
         "float_id",
         F.col("measurement_date").alias("_t"),
@@ -40,10 +50,10 @@ def locate(readings: DataFrame, fixes: DataFrame) -> DataFrame:
     fix_type = fx.schema["_fix"].dataType
 
     daily_last = fx.groupBy("float_id", "_day").agg(F.max("_fix").alias("_fix"))
-    reading_days = readings.select("float_id", F.to_date("measurement_date").alias("_day")).distinct()
+    key_days = keys.select("float_id", F.to_date("measurement_date").alias("_day")).distinct()
     day_num = F.datediff(F.col("_day"), F.lit("1970-01-01").cast("date"))
     per_day = (daily_last.withColumn("_is_key", F.lit(False))
-               .unionByName(reading_days.withColumn("_fix", F.lit(None).cast(fix_type))
+               .unionByName(key_days.withColumn("_fix", F.lit(None).cast(fix_type))
                             .withColumn("_is_key", F.lit(True))))
     earlier = Window.partitionBy("float_id").orderBy(day_num).rangeBetween(Window.unboundedPreceding, -1)
     carry = (per_day.withColumn("_carry", F.max("_fix").over(earlier))
@@ -51,12 +61,11 @@ def locate(readings: DataFrame, fixes: DataFrame) -> DataFrame:
              .select("float_id", "_day", F.col("_carry").alias("_fix"),
                      F.col("_carry.t").alias("_t")))
 
-    marked = readings.select(
-        *r_cols, F.col("measurement_date").alias("_t"),
-        F.to_date("measurement_date").alias("_day"), F.lit(1).alias("_flag"))
-    fix_rows = (fx.unionByName(carry).withColumn("_flag", F.lit(0)))
+    marked = keys.select("float_id", "measurement_date", F.col("measurement_date").alias("_t"),
+                         F.to_date("measurement_date").alias("_day"), F.lit(1).alias("_flag"))
+    fix_rows = fx.unionByName(carry).withColumn("_flag", F.lit(0))
     both = marked.unionByName(fix_rows, allowMissingColumns=True)
     upto = (Window.partitionBy("float_id", "_day").orderBy("_t", "_flag")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     matched = both.withColumn("_m", F.max("_fix").over(upto)).where(F.col("_flag") == 1)
-    return matched.select(*r_cols, *[F.col(f"_m.{c}").alias(c) for c in FIX_FIELDS])
+    return matched.select("float_id", "measurement_date", *[F.col(f"_m.{c}").alias(c) for c in FIX_FIELDS])
