@@ -186,7 +186,14 @@ def anomaly_alerts(spark: SparkSession, reading_paths: dict[str, str], fixes: Da
     def run(batch: DataFrame, batch_id: int) -> None:
         located = materialize(locate(batch, fixes))
         write_batch(anom.daily_band_sums(located), sums_dir, batch_id)
-        sums = read_batches(spark, sums_dir).where(F.col("batch_id") <= F.lit(batch_id))
+        # Only days within the lookback of this batch's readings matter; Parquet statistics on
+        # the day column skip the rest of the increments.
+        span = located.agg(F.min("measurement_date"), F.max("measurement_date")).first()
+        if span[0] is None:
+            return
+        first_day = F.date_sub(F.to_date(F.lit(span[0])), 30)
+        sums = (read_batches(spark, sums_dir).where(F.col("batch_id") <= F.lit(batch_id))
+                .where(F.col("_day").between(first_day, F.to_date(F.lit(span[1])))))
         daily = sums.groupBy(*anom.BASELINE_KEYS, "_day").agg(
             F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"))
         alerts = anom.score_readings(located, anom.baselines(daily), z, high)

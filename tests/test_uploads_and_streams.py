@@ -181,3 +181,24 @@ def test_csv_folder_stream_imports_each_file_once(spark, tmp_root):
     jobs.import_csv_folder(spark, folder, "temperature", out, ckpt)
     got = {(r.float_id, r.depth_meters, r.value) for r in jobs.read_imported(spark, out).collect()}
     assert got == {("1", 5.0, 10.5), ("2", 0.0, 11.0), ("3", 0.0, 9.0)}
+
+
+def test_anomaly_alerts_over_several_batches_and_restarts(spark, tmp_root):
+    from seaframe.plans.common import floats, reading
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    temps = reading(spark, folder, "temperature")
+    split = temps.agg(F.expr("percentile(id, 0.5)")).first()[0]
+    src = os.path.join(tmp_root, "temps")
+    temps.where(F.col("id") < split).write.parquet(os.path.join(src, "b1"))
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    fixes = floats(spark, folder)
+    jobs.anomaly_alerts(spark, {"temperature": src + "/*"}, fixes, out, ckpt)
+    first = jobs.read_alerts(spark, out).count()
+    temps.where(F.col("id") >= split).write.parquet(os.path.join(src, "b2"))
+    jobs.anomaly_alerts(spark, {"temperature": src + "/*"}, fixes, out, ckpt)
+    jobs.anomaly_alerts(spark, {"temperature": src + "/*"}, fixes, out, ckpt)
+    alerts = jobs.read_alerts(spark, out)
+    assert alerts.count() >= first
+    assert alerts.select("id").distinct().count() == alerts.count()
+    assert {r.alert_batch for r in alerts.select("alert_batch").distinct().collect()} <= {0, 1}
