@@ -71,7 +71,7 @@ def brute_force(folder):
     floats, reads, report = {}, {}, {}
     for key, lines in files.items():
         kind = next(iter(lines.values()))["kind"]
-        text = {n: r["line"].removeprefix("﻿").removesuffix("\r") for n, r in lines.items()}
+        text = {n: r["line"].removeprefix("\ufeff").removesuffix("\r") for n, r in lines.items()}
         names = next(csv.reader([text[1]])) if 1 in text else []
         data = {n: t for n, t in text.items() if n > 1 and t != ""}
 
@@ -135,3 +135,90 @@ def test_import_equals_brute_force(spark, scale):
     rejected = rejected_lines(p).count()
     data_lines = p.data.count()
     assert rejected + len(got_f) + len(got_r) == data_lines
+
+
+def brute_force_nulls(folder):
+    """Per reading file with the required header: NULL depth and value counts among kept rows."""
+    table = pq.read_table(f"{folder}/upload_lines.parquet").to_pylist()
+    files = defaultdict(dict)
+    for r in table:
+        files[(r["file_name"], r["received_at"])][r["line_no"]] = r
+    out = {}
+    for key, lines in files.items():
+        kind = next(iter(lines.values()))["kind"]
+        if kind not in VALUES:
+            continue
+        value_col, _ = VALUES[kind]
+        text = {n: r["line"].removeprefix("\ufeff").removesuffix("\r") for n, r in lines.items()}
+        names = next(csv.reader([text[1]])) if 1 in text else []
+        if not {"float_id", "measurement_date", value_col} <= set(names):
+            continue
+        depth_nulls = value_nulls = 0
+        for n, t in text.items():
+            if n == 1 or t == "":
+                continue
+            c = next(csv.reader([t]))
+
+            def get(name):
+                i = names.index(name) if name in names else -1
+                return c[i] if 0 <= i < len(c) else None
+
+            if _cell(get("float_id")) is None or _date(get("measurement_date")) is None:
+                continue
+            depth = _num(get("depth_meters")) if "depth_meters" in names else 0.0
+            depth_nulls += depth is None
+            value_nulls += _num(get(value_col)) is None
+        out[(*key, "depth_meters")] = depth_nulls
+        out[(*key, "value")] = value_nulls
+    return out
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_violations_and_kind_totals_equal_brute_force(spark, scale):
+    from seaframe.plans.imports import import_all_uploads, required_field_violations
+
+    folder = data_dir(scale)
+    got = {(r.file_name, r.received_at, r.column_name): r.null_count
+           for r in required_field_violations(spark, folder).collect()}
+    assert got == brute_force_nulls(folder)
+    want_f, want_r, report = brute_force(folder)
+    totals = {r.kind: r for r in import_all_uploads(spark, folder).collect()}
+    assert set(totals) == {"floats", "temperature", "salinity", "oxygen"}
+    assert totals["floats"].rows_appended == len(want_f)
+    assert sum(totals[k].rows_appended for k in VALUES) == len(want_r)
+    table = pq.read_table(f"{folder}/upload_lines.parquet").to_pylist()
+    kind_of = {(r["file_name"], r["received_at"]): r["kind"] for r in table}
+    for kind, row in totals.items():
+        files = [k for k in report if kind_of[k] == kind]
+        accepted = [k for k in files if report[k] == "ok"]
+        assert (row.files_received, row.files_accepted, row.ok) == (len(files), len(accepted), len(files) == len(accepted))
+
+
+def test_upsert_equals_brute_force(spark):
+    from seaframe.plans.imports import upsert_float_fixes
+
+    folder = data_dir("sf0.01")
+    current = pq.read_table(f"{folder}/argo_floats.parquet").to_pylist()
+    updates, _, _ = brute_force(folder)
+    cols = ("float_id", "platform_number", "cycle_number", "latitude", "longitude", "measurement_date",
+            "ocean_region", "status")
+    best, loose = {}, []
+    for r in current:
+        row = tuple(r[c] for c in cols)
+        if r["cycle_number"] is None:
+            loose.append(row)
+        else:
+            key = (r["float_id"], r["cycle_number"])
+            if key not in best or best[key][0] < (0, None, r["id"]):
+                best[key] = ((0, None, r["id"]), row)
+    for (name, received, line), row in updates.items():
+        if row[2] is None:
+            loose.append(row)
+            continue
+        key, rank = (row[0], row[2]), (1, received, line)
+        old = best.get(key)
+        if old is None or old[0][0] == 0 or old[0] < rank:
+            best[key] = (rank, row)
+    want = sorted([v[1] for v in best.values()] + loose, key=repr)
+    got = sorted([tuple(r[c] for c in cols) for r in upsert_float_fixes(spark, folder).collect()], key=repr)
+    assert got == want

@@ -202,3 +202,22 @@ def test_anomaly_alerts_over_several_batches_and_restarts(spark, tmp_root):
     assert alerts.count() >= first
     assert alerts.select("id").distinct().count() == alerts.count()
     assert {r.alert_batch for r in alerts.select("alert_batch").distinct().collect()} <= {0, 1}
+
+
+def test_band_means_update_earlier_days_when_late_rows_arrive(spark, tmp_root):
+    from seaframe.schemas import TEMPERATURE_DATA
+
+    # Made-up readings: the second batch brings a row for a day already reported.
+    def rows(items):
+        return spark.createDataFrame([(i, "F", t, d, v, 1, None) for i, t, d, v in items], TEMPERATURE_DATA)
+
+    src = os.path.join(tmp_root, "temps")
+    rows([(1, datetime(2024, 1, 1), 5.0, 10.0), (2, datetime(2024, 1, 2), 150.0, 4.0)]).write.parquet(src + "/b1")
+    out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
+    jobs.daily_band_means(spark, src + "/*", out, ckpt)
+    rows([(3, datetime(2024, 1, 1, 12), 50.0, 12.0)]).write.parquet(src + "/b2")
+    jobs.daily_band_means(spark, src + "/*", out, ckpt)
+    jobs.daily_band_means(spark, src + "/*", out, ckpt)
+    got = {(r.day.isoformat(), r.band_m): (r.n_readings, r.mean_temperature)
+           for r in jobs.read_daily_band_means(spark, out).collect()}
+    assert got == {("2024-01-01", 0): (2, 11.0), ("2024-01-02", 100): (1, 4.0)}

@@ -126,3 +126,31 @@ def test_missing_tables_register_empty_with_their_schema(spark, tmp_root):
     assert counts["argo_floats"] > 0 and counts["temperature_data"] == 0 and counts["prediction_cache"] == 0
     assert counts["recent_data"] == counts["argo_floats"]
     assert spark.table("oxygen_data").schema["oxygen_mg_per_l"].dataType.typeName() == "double"
+
+
+def test_routed_predictions_hold_one_row_per_request(spark):
+    folder = data_dir("sf0.01")
+    rows = {r.request_id: r for r in predictions.run_prediction_requests(spark, folder).collect()}
+    valid = {r.request_id: r for r in predictions.valid_requests(spark, folder).collect()}
+    assert set(rows) == set(valid)
+    hist = {}
+    for r in predictions.daily_history(spark, folder).collect():
+        hist.setdefault(r.request_id, []).append((r.day, r.value))
+    for rid, r in rows.items():
+        assert r.summary
+        got = [(p.date, p.value) for p in (r.history or [])]
+        assert got == sorted(hist.get(rid, []))
+        if r.prediction_type == "anomaly" and r.region_label:
+            assert r.anomaly_count >= len(r.anomalies or []) and len(r.anomalies or []) <= 10
+        if r.prediction_type == "trajectory" and r.path:
+            assert len(r.path) == 30
+
+
+def test_fixed_width_lines_hold_the_counts(spark):
+    folder = data_dir("sf0.01")
+    stats = {(r.ocean_region or ""): r for r in reads.float_statistics(spark, folder).collect()}
+    for line in (r.line for r in catalog.export_float_statistics_fixed_width(spark, folder).collect()):
+        region = line[:20].rstrip()
+        totals = (int(line[20:30]), int(line[30:40]), int(line[40:50]))
+        s = stats[region]
+        assert totals == (s.total_floats, s.active_floats, s.inactive_floats)
