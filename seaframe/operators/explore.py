@@ -318,3 +318,16 @@ def drift_speed_by_region(legs: DataFrame, fixes: DataFrame, accuracy: int = 100
             .agg(F.count(F.lit(1)).alias("n_legs"), F.avg("speed_kmh").alias("mean_speed_kmh"), q.alias("_q"))
             .select("ocean_region", "month", "n_legs", "mean_speed_kmh",
                     F.col("_q")[0].alias("p50_speed_kmh"), F.col("_q")[1].alias("p90_speed_kmh")))
+
+
+def profile_density(pairs: DataFrame) -> DataFrame:
+    """Density and sigma-t of temperature-salinity pairs (UNESCO 1981 at surface pressure).
+
+    Pairs with a negative salinity (a sentinel) get NULL, as the equation needs S >= 0.
+    """
+    from seaframe.functions.seawater import density_at_surface
+
+    rho = F.when(F.col("salinity_psu") >= 0, density_at_surface("salinity_psu", "temperature_celsius"))
+    return pairs.select("float_id", "measurement_date", "depth_meters", "temperature_celsius",
+                        "salinity_psu", rho.alias("density_kg_m3"),
+                        (rho - F.lit(1000.0)).alias("sigma_t"))

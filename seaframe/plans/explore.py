@@ -350,3 +350,29 @@ def drift_speed_by_region(spark: SparkSession, root: str) -> DataFrame:
     """Distribution of float drift speed per region and month, from the trajectories."""
     fl = floats(spark, root)
     return explore.drift_speed_by_region(explore.trajectories(fl), fl)
+
+
+def profile_density(spark: SparkSession, root: str) -> DataFrame:
+    """Seawater density and sigma-t of every temperature-salinity pair, for stratification maps."""
+    return explore.profile_density(ts_pairs(spark, root))
+
+
+PROFILE_DENSITY_SQL = """
+WITH t AS (SELECT float_id, measurement_date, depth_meters, avg(temperature_celsius) AS temperature_celsius
+           FROM temperature_data GROUP BY 1, 2, 3),
+s AS (SELECT float_id, measurement_date, depth_meters, avg(salinity_psu) AS salinity_psu
+      FROM salinity_data GROUP BY 1, 2, 3),
+p AS (SELECT * FROM t JOIN s USING (float_id, measurement_date, depth_meters)),
+d AS (SELECT *, CASE WHEN salinity_psu >= 0 THEN
+        999.842594 + 6.793952e-2 * temperature_celsius - 9.095290e-3 * pow(temperature_celsius, 2)
+        + 1.001685e-4 * pow(temperature_celsius, 3) - 1.120083e-6 * pow(temperature_celsius, 4)
+        + 6.536332e-9 * pow(temperature_celsius, 5)
+        + salinity_psu * (0.824493 - 4.0899e-3 * temperature_celsius + 7.6438e-5 * pow(temperature_celsius, 2)
+                          - 8.2467e-7 * pow(temperature_celsius, 3) + 5.3875e-9 * pow(temperature_celsius, 4))
+        + pow(salinity_psu, 1.5) * (-5.72466e-3 + 1.0227e-4 * temperature_celsius
+                                    - 1.6546e-6 * pow(temperature_celsius, 2))
+        + 4.8314e-4 * salinity_psu * salinity_psu END AS rho FROM p)
+SELECT float_id, measurement_date, depth_meters, temperature_celsius, salinity_psu,
+       rho AS density_kg_m3, rho - 1000 AS sigma_t
+FROM d
+"""

@@ -72,3 +72,12 @@ def test_haversine_and_wrap(spark):
     assert abs(r[0] - 111.19) < 0.01
     assert r[1] == -170.0
     assert r[2] is None
+
+
+def test_seawater_density_check_values(spark):
+    from seaframe.functions.seawater import density_at_surface
+
+    # Published check values of the UNESCO 1981 equation at atmospheric pressure.
+    df = spark.createDataFrame([(0.0, 5.0), (35.0, 5.0), (35.0, 25.0)], "s double, t double")
+    got = [r[0] for r in df.select(density_at_surface("s", "t")).collect()]
+    assert [round(x, 5) for x in got] == [999.96675, 1027.67547, 1023.34306]

@@ -40,6 +40,7 @@ CASES = [
     (explore.region_trends, explore.REGION_TRENDS_SQL),
     (explore.cycle_gaps, explore.CYCLE_GAPS_SQL),
     (explore.mixed_layer_depth, explore.MIXED_LAYER_DEPTH_SQL),
+    (explore.profile_density, explore.PROFILE_DENSITY_SQL),
     (predictions.prediction_request_validation, predictions.PREDICTION_REQUEST_VALIDATION_SQL),
     (predictions.forecast_dates, predictions.FORECAST_DATES_SQL),
     (predictions.forecast_trajectory, predictions.FORECAST_TRAJECTORY_SQL),
