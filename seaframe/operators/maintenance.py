@@ -5,8 +5,6 @@ Each writes a new snapshot folder and never the folder it reads from.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -66,7 +64,3 @@ def write_clustered(df: DataFrame, target: str, partitions: int) -> None:
 def write_snapshot(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
-
-
-def snapshot_path(work: str, name: str) -> str:
-    return os.path.join(work, name)

@@ -154,3 +154,26 @@ def test_fixed_width_lines_hold_the_counts(spark):
         totals = (int(line[20:30]), int(line[30:40]), int(line[40:50]))
         s = stats[region]
         assert totals == (s.total_floats, s.active_floats, s.inactive_floats)
+
+
+def test_export_table_formats(spark, tmp_root):
+    import pytest
+
+    from seaframe.sources.exports import export_table
+
+    df = spark.createDataFrame([("a", 1), (None, 22)], "name string, n long")
+    export_table(df, os.path.join(tmp_root, "csv"), "csv", single_file=True)
+    lines = sorted(r.value for r in spark.read.text(os.path.join(tmp_root, "csv")).collect())
+    assert lines == [",22", "a,1", "name,n"]
+    export_table(df, os.path.join(tmp_root, "fixed"), "fixed", layout=[("name", 4, "left"), ("n", 5, "right")])
+    fixed = sorted(r.value for r in spark.read.text(os.path.join(tmp_root, "fixed")).collect())
+    assert fixed == ["       22", "a       1"]
+    with pytest.raises(ValueError):
+        export_table(df, os.path.join(tmp_root, "x"), "netcdf")
+
+
+def test_unknown_measurement_kind_is_an_error(spark):
+    import pytest
+
+    with pytest.raises(ValueError, match="chlorophyll"):
+        reads.measurement_list(spark, data_dir("sf0.001"), kind="chlorophyll")
