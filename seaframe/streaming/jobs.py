@@ -12,7 +12,8 @@ from seaframe.operators import anomalies as anom
 from seaframe.operators.asof import locate
 from seaframe.schemas import ALL_TABLES, KIND_ORDER, READING_KINDS, UPLOAD_LINES
 from seaframe.sources import uploads as up
-from seaframe.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available, write_batch
+from seaframe.streaming.sinks import (batch_writer, compact, read_batches, read_keyed, run_available,
+                                      write_batch)
 from seaframe.session import materialize
 
 
@@ -41,9 +42,13 @@ def latest_positions(spark: SparkSession, fixes_path: str, output: str, checkpoi
     run_available(_start(agg, "update", sink, checkpoint))
 
 
+def compact_latest_positions(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the latest positions so later reads skip the older batches."""
+    return compact(spark, output, ["float_id"])
+
+
 def read_latest_positions(spark: SparkSession, output: str) -> DataFrame:
-    df = read_batches(spark, output)
-    return latest_per_key(df, ["float_id"]).select(
+    return read_keyed(spark, output, ["float_id"]).select(
         "float_id", "fix_id", "measurement_date", "latitude", "longitude", "ocean_region", "status")
 
 
@@ -63,8 +68,13 @@ def daily_band_means(spark: SparkSession, readings_path: str, output: str, check
     run_available(_start(agg, "update", batch_writer(output, lambda b, _: b), checkpoint))
 
 
+def compact_daily_band_means(spark: SparkSession, output: str) -> int | None:
+    """Snapshot the daily band sums so later reads skip the older batches."""
+    return compact(spark, output, ["day", "band_m"])
+
+
 def read_daily_band_means(spark: SparkSession, output: str) -> DataFrame:
-    df = latest_per_key(read_batches(spark, output), ["day", "band_m"])
+    df = read_keyed(spark, output, ["day", "band_m"])
     return df.select("day", "band_m", F.col("n_readings").cast("bigint"),
                      (F.col("sum_temperature") / F.col("n_readings")).alias("mean_temperature"))
 

@@ -44,13 +44,13 @@ def read_batches(spark: SparkSession, output: str, before: int | None = None) ->
     return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], keep_batch: bool = False) -> DataFrame:
     """Per key, the row written by the latest batch (an upserted table read back)."""
-    best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in df.columns if c not in keys
-                                                and c != "batch_id"])).alias("_b")
+    rest = [c for c in df.columns if c not in keys and c != "batch_id"]
+    best = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in rest])).alias("_b")
     out = df.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in df.columns
-                               if c not in keys and c != "batch_id"])
+    picked = (["batch_id"] if keep_batch else []) + rest
+    return out.select(*keys, *[F.col(f"_b.{c}").alias(c) for c in picked])
 
 
 def run_available(query) -> None:
@@ -60,3 +60,48 @@ def run_available(query) -> None:
         raise query.exception()
 
 
+
+
+def compacted_folder(output: str) -> str:
+    return f"{output.rstrip('/')}_compacted"
+
+
+def compact(spark: SparkSession, output: str, keys: Sequence[str]) -> int | None:
+    """Write the latest row per key of all committed batches as one snapshot; returns its batch id.
+
+    Readers of ``read_keyed`` then combine the newest snapshot with later batches only (batch
+    folders before it are pruned by their partition value). No batch folder is removed.
+    """
+    current = read_keyed(spark, output, keys, with_batch=True)
+    if current is None:
+        return None
+    upto = current.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    target = f"{compacted_folder(output)}/upto={upto}/attempt=a{uuid.uuid4().hex}"
+    current.write.mode("errorifexists").parquet(target)
+    return int(upto)
+
+
+def read_keyed(spark: SparkSession, output: str, keys: Sequence[str],
+               with_batch: bool = False) -> DataFrame | None:
+    """The upserted table: per key, the row of the latest batch, using the newest compaction."""
+    snap_root = compacted_folder(output)
+    base = None
+    start = None
+    if path_exists(spark, snap_root):
+        snaps = spark.read.parquet(snap_root)
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is not None:
+            chosen = snaps.where(F.col("upto") == F.lit(upto))
+            first_attempt = chosen.agg(F.min("attempt")).first()[0]
+            base = chosen.where(F.col("attempt") == F.lit(first_attempt)).drop("upto", "attempt")
+            start = upto
+    batches = read_batches(spark, output)
+    if batches is not None and start is not None:
+        batches = batches.where(F.col("batch_id") > F.lit(start))
+    parts = [p for p in (base, batches) if p is not None]
+    if not parts:
+        return None
+    both = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return latest_per_key(both, keys, keep_batch=with_batch)

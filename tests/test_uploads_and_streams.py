@@ -126,6 +126,11 @@ def test_latest_positions_ignore_late_older_fixes(spark, tmp_root):
     jobs.latest_positions(spark, src + "/*", out, ckpt)
     got = {r.float_id: (r.fix_id, r.latitude) for r in jobs.read_latest_positions(spark, out).collect()}
     assert got == {"A": (1, 1.0), "B": (4, 6.0)}
+    assert jobs.compact_latest_positions(spark, out) is not None
+    fixes([(5, "C", 7.0, datetime(2024, 3, 1))]).write.parquet(src + "/b3")
+    jobs.latest_positions(spark, src + "/*", out, ckpt)
+    got = {r.float_id: (r.fix_id, r.latitude) for r in jobs.read_latest_positions(spark, out).collect()}
+    assert got == {"A": (1, 1.0), "B": (4, 6.0), "C": (5, 7.0)}
 
 
 def test_csv_files_on_disk_import_by_header_name(spark, tmp_root):
@@ -215,6 +220,7 @@ def test_band_means_update_earlier_days_when_late_rows_arrive(spark, tmp_root):
     rows([(1, datetime(2024, 1, 1), 5.0, 10.0), (2, datetime(2024, 1, 2), 150.0, 4.0)]).write.parquet(src + "/b1")
     out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
     jobs.daily_band_means(spark, src + "/*", out, ckpt)
+    assert jobs.compact_daily_band_means(spark, out) is not None
     rows([(3, datetime(2024, 1, 1, 12), 50.0, 12.0)]).write.parquet(src + "/b2")
     jobs.daily_band_means(spark, src + "/*", out, ckpt)
     jobs.daily_band_means(spark, src + "/*", out, ckpt)
