@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,3 +39,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _fingerprint(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first())
+
+
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """The smallest row reachable from each row of a matrix of links."""
+    label, rows = np.arange(len(linked)), np.arange(len(linked))
+    linked = linked | np.eye(len(linked), dtype=bool)
+    while True:
+        new = np.where(linked, label, len(rows)).min(axis=1)
+        new = new[new]
+        if (new == label).all():
+            return label
+        label = new

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -97,12 +96,6 @@ def fit_languages(counts: np.ndarray, labels: list[str], centroids: int = CENTRO
     return model
 
 
-def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("_text")
-        yield batch.set_column(at, "_text", pc.utf8_lower(batch.column(at)))
-
-
 def train_languages(df: DataFrame, id_column: str, text_column: str, label_column: str,
                     per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """Fit a model on at most ``per_language`` texts of each label, chosen by a hash of their id."""
@@ -115,7 +108,7 @@ def train_languages(df: DataFrame, id_column: str, text_column: str, label_colum
              .join(F.broadcast(chosen), "_id").select("_text", "_label"))
 
     def count(batches):
-        for batch, data in text_chunks(_lowered(batches), "_text"):
+        for batch, data in text_chunks(batches, "_text", lower=True):
             counts = trigram_counts(data)
             labels = batch.column(batch.schema.get_field_index("_label"))
             rows = [row.astype("<u4").tobytes() for row in counts]
@@ -141,7 +134,7 @@ def identify_languages(df: DataFrame, id_columns: list[str], text_column: str,
     def predict(batches):
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch, data in text_chunks(_lowered(batches), "_text"):
+        for batch, data in text_chunks(batches, "_text", lower=True):
             counts = trigram_counts(data)
             language, cosine = model.nearest(counts)
             letters = np.array([bool(_ANY_LETTER.search(t.decode())) for t in data]) & bool(model.languages)
@@ -164,9 +157,9 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def document_languages(spark: SparkSession, sf_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of every document from a model that never saw the held-out quarter."""
     stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = train_languages(stored.where(~held_out(4, 2)), "doc_id", "text", "lang")
-    found = identify_languages(stored if documents is None else documents, ["doc_id"], "text", model)
+    found = identify_languages(stored, ["doc_id"], "text", model)
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "rejected")

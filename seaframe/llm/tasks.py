@@ -33,10 +33,16 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
-                limit: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Each batch in slices of about ``limit`` text bytes, with the texts as UTF-8 (null: empty)."""
+                lower: bool = False, limit: int = CHUNK_BYTES,
+                ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Each batch in slices of about ``limit`` text bytes, with the texts as UTF-8 (null: empty).
+
+    ``lower`` puts letters of every alphabet in lower case.
+    """
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
+        if lower:
+            column = pc.utf8_lower(column)
         sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
         first = size = 0
         for i, n in enumerate(sizes):

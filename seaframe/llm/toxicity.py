@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -296,7 +295,7 @@ def score_toxicity(df: DataFrame, id_columns: list[str], text_column: str,
     keys = df.select(*id_columns)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(_lowered(batches), "_text"):
+        for batch, texts in text_chunks(batches, "_text", lower=True):
             scores = pa.array(shared.value.score(texts), pa.float64())
             columns = [batch.column(i) for i in range(len(id_columns))]
             yield pa.RecordBatch.from_arrays([*columns, scores], [*id_columns, "score"])
@@ -306,18 +305,17 @@ def score_toxicity(df: DataFrame, id_columns: list[str], text_column: str,
         predict, f"{types}, score double")
 
 
-def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        at = batch.schema.get_field_index("_text")
-        yield batch.set_column(at, "_text", pc.utf8_lower(batch.column(at)))
+def train_on_labels(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """Fit on the labelled documents of a folder, without the third that is held out."""
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("_toxic"))
+    labelled = documents.where(~held_out(3, 1)).join(labels, "doc_id")
+    return train_toxicity(labelled, "doc_id", "text", "_toxic")
 
 
-def document_toxicity(spark: SparkSession, sf_dir: str, documents: DataFrame | None = None) -> DataFrame:
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document; a third of the labelled ones is held out of the training."""
-    stored = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("_toxic"))
-    labelled = stored.select("doc_id", "text").join(labels.where(~held_out(3, 1)), "doc_id")
-    model = train_toxicity(labelled, "doc_id", "text", "_toxic")
-    scored = score_toxicity(stored if documents is None else documents, ["doc_id"], "text", model)
+    scored = score_toxicity(spark.read.parquet(f"{sf_dir}/documents.parquet"), ["doc_id"], "text",
+                            train_on_labels(spark, sf_dir))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score",
                          (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaframe.llm.components import connected_components
+from seaframe.llm.components import connected_components, smallest_reachable
 from seaframe.llm.tasks import staged
 from seaframe.llm.words import mix
 
@@ -89,18 +89,6 @@ def _hashed(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[pa.Recor
             yield pa.RecordBatch.from_arrays([node.take(pa.array(at)), codes], ["node", "codes"])
 
 
-def _labels(linked: np.ndarray) -> np.ndarray:
-    """The smallest row reachable from each row of a matrix of links."""
-    label, rows = np.arange(len(linked)), np.arange(len(linked))
-    linked = linked | np.eye(len(linked), dtype=bool)
-    while True:
-        new = np.where(linked, label, len(rows)).min(axis=1)
-        new = new[new]
-        if (new == label).all():
-            return label
-        label = new
-
-
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Compare the vectors of each bucket block; batches come sorted by code, low and high block."""
     def compare(rows) -> pa.RecordBatch:
@@ -120,7 +108,7 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             earlier = np.where(codes[:, k] < code, codes[:, k], code)
             for j in range(k // PROBES * PROBES, k // PROBES * PROBES + PROBES):
                 linked &= ~((earlier[:, None] == codes[:, j]) & (earlier[:, None] < code))
-        label = _labels(linked | linked.T)
+        label = smallest_reachable(linked | linked.T)
         links = linked @ weight
         kept = links > 0
         return pa.RecordBatch.from_arrays([pa.array(node[kept]), pa.array(links[kept]), pa.array(node[label][kept])],
