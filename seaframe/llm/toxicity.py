@@ -31,6 +31,8 @@ WINDOWS_PER_TEXT = 12
 TOXIC_FROM = 0.7
 
 RIDGE = 0.02
+#: Steps that training takes even on few texts.
+LEAST_STEPS = 300
 _BLOCK = 4096  # windows scored at once
 
 
@@ -199,7 +201,7 @@ class ToxicityNetwork:
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         step = 0
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-LEAST_STEPS // max(1, len(batches))))):
             for b in draw.permutation(len(batches)):
                 step += 1
                 for k, g in self.gradients(*batches[b])[1].items():
