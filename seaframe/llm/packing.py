@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import heapq
 import os
+from array import array
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -38,34 +39,40 @@ def partition_lengths(lengths: list[int], windows: int) -> list[list[int]]:
     windows differ most are merged, the fullest windows of one with the emptiest of the other, until
     one is left.
     """
+    # Windows hold nodes: a piece, or a join of two nodes, or -1 for none.
+    count = len(lengths)
+    joins = np.zeros((2 * count, 2), np.int64)
     heap = []
     for i, n in enumerate(lengths):
-        sums = np.zeros(windows, np.int64)
-        sums[-1] = n
-        heap.append((-n if windows > 1 else 0, i, sums, [None] * (windows - 1) + [(i, None, None)]))
+        sums, nodes = np.zeros(windows, np.int64), np.full(windows, -1)
+        sums[-1], nodes[-1] = n, i
+        heap.append((-n if windows > 1 else 0, i, sums, nodes))
     heapq.heapify(heap)
-    order = len(heap)
+    order = used = count
     while len(heap) > 1:
         _, _, a, left = heapq.heappop(heap)
         _, _, b, right = heapq.heappop(heap)
-        sums = a + b[::-1]
+        sums, right = a + b[::-1], right[::-1]
+        nodes = np.maximum(left, right)
+        both = np.flatnonzero((left >= 0) & (right >= 0))
+        nodes[both] = np.arange(used, used + len(both))
+        joins[used:used + len(both), 0], joins[used:used + len(both), 1] = left[both], right[both]
+        used += len(both)
         rank = np.argsort(sums, kind="stable")
         sums = sums[rank]
-        right.reverse()
-        joined = [x if y is None else y if x is None else (None, x, y) for x, y in zip(left, right)]
-        heapq.heappush(heap, (int(sums[0] - sums[-1]), order, sums, [joined[r] for r in rank]))
+        heapq.heappush(heap, (int(sums[0] - sums[-1]), order, sums, nodes[rank]))
         order += 1
-    return [_members(tree) for tree in heap[0][3]] if heap else []
+    return [_members(int(node), count, joins) for node in heap[0][3]] if heap else []
 
 
-def _members(tree) -> list[int]:
-    found, rest = [], [tree]
+def _members(node: int, count: int, joins: np.ndarray) -> list[int]:
+    found, rest = [], [node] if node >= 0 else []
     while rest:
         node = rest.pop()
-        if node is not None:
-            if node[0] is not None:
-                found.append(node[0])
-            rest += node[1:]
+        if node < count:
+            found.append(node)
+        else:
+            rest += joins[node].tolist()
     return sorted(found)
 
 
@@ -79,49 +86,94 @@ def pack_pool(lengths: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
+def _byte_letters() -> dict[int, str]:
+    """The character that byte-level tokenizers write for each byte: itself if it can be seen, else one
+    of the characters from 256 on, in order."""
+    seen = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = [b for b in range(256) if b not in seen]
+    return {b: chr(b if b in seen else 256 + rest.index(b)) for b in range(256)}
+
+
+class _Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class WordEncoder:
     """Token ids of texts, found word by word.
 
     For tokenizers that drop white space, a text's ids are those of its words in a row, so words seen
-    before are not tokenized again.
+    before are not tokenized again. The ids of all known words lie in one array.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[bytes, tuple[int, ...]] = {}
+        self.letters = str.maketrans(_byte_letters())
         self.special = [t.content.lower().encode() for t in
                         self.tokenizer.get_added_tokens_decoder().values()]
-        probe = "abc,abc abc"
-        ids = self._encode([probe, "abc", ","])
-        if ids[0] != ids[1] + ids[2] + ids[1] + ids[1]:
-            raise ValueError("the tokenizer must drop white space and end words at punctuation")
-        model = self.tokenizer.model
-        self.plain = lambda word: tuple(t.id for t in model.tokenize(word))
-        if self.plain("abc") != ids[1]:
-            raise ValueError("the tokenizer must pass lower-case words to its model unchanged")
-
-    def _encode(self, texts: list[str]) -> list[tuple[int, ...]]:
-        return [tuple(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        probe = ["abc,abc \u00c9t\u00e9.", "abc", ",", "\u00e9t\u00e9", "."]
+        ids = self._encode(probe)
+        if ids[0] != ids[1] + ids[2] + ids[1] + ids[3] + ids[4] or [*map(self._word, probe[1::2])] != ids[1::2]:
+            raise ValueError("the tokenizer must lower-case bytes, drop white space and end words at punctuation")
+        self.marks = {b".": ids[4], b",": ids[2]}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = _Numbers()
+        self.ids, self.used = np.empty(1 << 20, np.uint32), 0
+        self.bounds = array("q", [0])
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _word(self, word: str) -> list[int]:
+        """Ids of a word of letters, which the tokenizer passes to its model as one piece."""
+        if not word.isascii():
+            word = self.tokenizer.normalizer.normalize_str(word).encode().decode("latin-1").translate(self.letters)
+        return [t.id for t in self.tokenizer.model.tokenize(word)]
+
+    def _learn(self) -> None:
+        """Find the ids of words that were numbered since the last time."""
+        words = list(islice(reversed(self.known), len(self.known) - len(self.bounds) + 1))[::-1]
+        found, mixed = [], []
+        for word in words:
+            text, mark = word.decode(), self.marks.get(word[-1:])
+            if text.isalpha():
+                found.append(self._word(text))
+            elif mark and text[:-1].isalpha():
+                found.append(self._word(text[:-1]) + mark)
+            else:
+                mixed.append((len(found), text))
+                found.append([])
+        for (at, _), ids in zip(mixed, self._encode([text for _, text in mixed])):
+            found[at] = ids
+        new = np.fromiter(chain.from_iterable(found), np.uint32)
+        while self.used + len(new) > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
+        self.ids[self.used:self.used + len(new)] = new
+        self.bounds.extend((np.cumsum([len(ids) for ids in found], dtype=np.int64) + self.used).tolist())
+        self.used += len(new)
 
     def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         lowered = [t.lower() for t in texts]
         split = [t.split() for t in lowered]
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        new = set(chain.from_iterable(split)).difference(known)
-        mixed = []
-        for word in new:
-            if word.isalpha():  # of bytes: ASCII letters only
-                known[word] = self.plain(word.decode())
-            else:
-                mixed.append(word)
-        known.update(zip(mixed, self._encode([w.decode() for w in mixed])))
-        for text, low, words in zip(texts, lowered, split):
+            self._forget()
+        words = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        self._learn()
+        bounds = np.array(self.bounds)
+        first, size = bounds[words], bounds[words + 1] - bounds[words]
+        ends = np.cumsum(size)
+        ids = self.ids[np.arange(size.sum()) + np.repeat(first - ends + size, size)]
+        ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        for i, (text, low) in enumerate(zip(texts, lowered)):
             if any(s in low for s in self.special):  # their case matters, so the text is taken as it is
                 yield np.array(self._encode([text.decode()])[0], np.uint32)
             else:
-                yield np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.uint32)
+                yield ids[ends[i]:ends[i + 1]]
 
 
 _encoders: dict[int, WordEncoder] = {}

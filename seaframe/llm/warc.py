@@ -27,6 +27,7 @@ from seaframe.llm.tasks import shared_folder
 VERSION = b"WARC/1.1"
 _EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 _MEMBER_START = b"\x1f\x8b\x08"
+_PIECE = 1 << 13
 #: Uncompressed payload bytes that one archive file holds about.
 ARCHIVE_BYTES = 32 << 20
 
@@ -101,12 +102,15 @@ def _urn(key) -> str:
 
 def _member(data: bytes, at: int) -> tuple[bytes, int] | None:
     """The content of the gzip member at ``at`` and where it ends, or None if it fails its checks."""
-    unzip = zlib.decompressobj(31)
+    unzip, parts = zlib.decompressobj(31), []
     try:
-        content = unzip.decompress(memoryview(data)[at:]) + unzip.flush()
+        # In small pieces, as what lies behind the member is copied each time.
+        while not unzip.eof and at < len(data):
+            parts.append(unzip.decompress(data[at:at + _PIECE]))
+            at = min(at + _PIECE, len(data))
     except zlib.error:
         return None
-    return (content, len(data) - len(unzip.unused_data)) if unzip.eof else None
+    return (b"".join(parts), at - len(unzip.unused_data)) if unzip.eof else None
 
 
 def _record(data: bytes, at: int) -> tuple[dict[str, str], bytes, int] | None:
