@@ -14,10 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaframe.llm.tasks import text_chunks
+from seaframe.llm.tasks import sample_by_label, text_chunks
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -98,12 +98,9 @@ def fit_languages(counts: np.ndarray, labels: list[str], centroids: int = CENTRO
 
 def train_languages(df: DataFrame, id_column: str, text_column: str, label_column: str,
                     per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
-    """Fit a model on at most ``per_language`` texts of each label, chosen by a hash of their id."""
-    order = Window.partitionBy("_label").orderBy("_order")
-    labelled = df.select(F.col(id_column).alias("_id"), F.col(label_column).cast("string").alias("_label"),
-                         F.xxhash64(id_column).alias("_order")).where("_label is not null")
-    chosen = (labelled.withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_language).select("_id", "_label").dropDuplicates(["_id"]))
+    """Fit a model on about ``per_language`` texts of each label, chosen by a hash of their id."""
+    labels = df.select(id_column, F.col(label_column).cast("string").alias("_language"))
+    chosen = sample_by_label(labels, id_column, "_language", per_language)
     texts = (df.select(F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
              .join(F.broadcast(chosen), "_id").select("_text", "_label"))
 

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seaframe.session import checkpoint_dir
 
@@ -32,6 +33,21 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sample_by_label(df: DataFrame, id_column: str, label_column: str, per_label: int) -> DataFrame:
+    """The ids and labels of about ``per_label`` rows of each label, chosen by a hash of their id.
+
+    Each label's share follows from its number of rows, so no label's rows are gathered to rank them. The
+    result is small enough to broadcast as long as there are few labels. Rows with a null id or label are
+    left out, and repeated ids count once.
+    """
+    rows = df.select(F.col(id_column).alias("_id"), F.col(label_column).alias("_label")).where(
+        "_id is not null and _label is not null")
+    counts = rows.groupBy("_label").agg(F.count("*").alias("_n"))
+    place = F.pmod(F.xxhash64("_id"), F.lit(1 << 30)) / (1 << 30)
+    return (rows.join(F.broadcast(counts), "_label").where(place * F.col("_n") < per_label)
+            .select("_id", "_label").dropDuplicates(["_id"]))
+
+
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 lower: bool = False, limit: int = CHUNK_BYTES,
                 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:

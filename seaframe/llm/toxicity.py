@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaframe.llm.languages import held_out
-from seaframe.llm.tasks import text_chunks
+from seaframe.llm.tasks import sample_by_label, text_chunks
 from seaframe.llm.words import NOT_ALNUM, split_words
 
 LENGTH, STRIDE = 32, 16
@@ -33,6 +33,7 @@ TOXIC_FROM = 0.7
 RIDGE = 0.02
 #: Steps that training takes even on few texts.
 LEAST_STEPS = 300
+LONGEST = 20_000
 _BLOCK = 4096  # windows scored at once
 
 
@@ -265,25 +266,21 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Toxic
     return model
 
 
-def train_toxicity(df: DataFrame, id_column: str, text_column: str, label_column: str,
+def train_toxicity(df: DataFrame, id_column: str, text_column: str, labels: DataFrame, label_column: str,
                    per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Fit on at most ``per_class`` texts of each label, chosen by a hash of their id.
+    """Fit on about ``per_class`` texts of each label 0 and 1, chosen by a hash of their id.
 
-    Longer texts than ``EXCERPT`` characters are not used for training; scoring takes any length.
+    ``labels`` has ``id_column`` and ``label_column``. Texts of more than ``LONGEST`` characters are not
+    used for training; scoring takes any length.
     """
-    order = Window.partitionBy("_label").orderBy("_order")
-    chosen = (df.where(F.length(text_column) <= EXCERPT)
-              .select(F.col(id_column).alias("_id"), F.col(label_column).cast("int").alias("_label"),
-                      F.xxhash64(id_column).alias("_order"))
-              .where("_label in (0, 1)").withColumn("_rank", F.row_number().over(order))
-              .where(F.col("_rank") <= per_class).select("_id", "_label").dropDuplicates(["_id"]))
+    ids = df.where(F.length(text_column) <= LONGEST).select(id_column)
+    known = labels.select(id_column, F.col(label_column).cast("int").alias("_toxic")).where("_toxic in (0, 1)")
+    chosen = sample_by_label(ids.join(known, id_column), id_column, "_toxic", per_class)
+    # Only the chosen ids travel to the texts.
     rows = (df.select(F.col(id_column).alias("_id"), F.lower(text_column).alias("_text"))
-            .join(F.broadcast(chosen), "_id").select("_id", "_label", "_text").dropDuplicates(["_id"]).collect())
-    rows = sorted(rows, key=lambda r: (r["_id"], r["_text"]))
-    return fit_toxicity([r["_text"].encode() for r in rows], np.array([r["_label"] for r in rows]))
-
-
-EXCERPT = 20_000
+            .where(F.length("_text") <= LONGEST).join(F.broadcast(chosen), "_id").collect())
+    rows = sorted((r["_id"], r["_text"], r["_label"]) for r in rows)
+    return fit_toxicity([text.encode() for _, text, _ in rows], np.array([label for *_, label in rows]))
 
 
 def score_toxicity(df: DataFrame, id_columns: list[str], text_column: str,
@@ -309,10 +306,9 @@ def score_toxicity(df: DataFrame, id_columns: list[str], text_column: str,
 
 def train_on_labels(spark: SparkSession, sf_dir: str) -> ToxicityModel:
     """Fit on the labelled documents of a folder, without the third that is held out."""
-    documents = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", F.col("toxic").alias("_toxic"))
-    labelled = documents.where(~held_out(3, 1)).join(labels, "doc_id")
-    return train_toxicity(labelled, "doc_id", "text", "_toxic")
+    documents = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return train_toxicity(documents.where(~held_out(3, 1)), "doc_id", "text", labels, "toxic")
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
