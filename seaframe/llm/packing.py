@@ -12,6 +12,7 @@ import os
 from array import array
 from collections.abc import Iterator
 from itertools import chain, islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ POOL_WINDOWS = 64
 #: Share of a window that the pool leaves free, so that small differences between windows fit.
 SLACK = 0.004
 #: Distinct words whose ids a worker remembers.
-KNOWN_WORDS = 800_000
+KNOWN_WORDS = 600_000
 
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -118,7 +119,7 @@ class WordEncoder:
         ids = self._encode(probe)
         if ids[0] != ids[1] + ids[2] + ids[1] + ids[3] + ids[4] or [*map(self._word, probe[1::2])] != ids[1::2]:
             raise ValueError("the tokenizer must lower-case bytes, drop white space and end words at punctuation")
-        self.marks = {b".": ids[4], b",": ids[2]}
+        self.marks: dict[str, list[int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -135,16 +136,23 @@ class WordEncoder:
             word = self.tokenizer.normalizer.normalize_str(word).encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
+    def _mark(self, mark: str) -> list[int]:
+        """Ids of punctuation behind a word, which is a piece of its own."""
+        if mark and mark not in self.marks:
+            if len(self.marks) > 10_000:
+                self.marks.clear()
+            self.marks[mark] = self._encode([mark])[0]
+        return self.marks[mark] if mark else []
+
     def _learn(self) -> None:
         """Find the ids of words that were numbered since the last time."""
         words = list(islice(reversed(self.known), len(self.known) - len(self.bounds) + 1))[::-1]
         found, mixed = [], []
         for word in words:
-            text, mark = word.decode(), self.marks.get(word[-1:])
-            if text.isalpha():
-                found.append(self._word(text))
-            elif mark and text[:-1].isalpha():
-                found.append(self._word(text[:-1]) + mark)
+            text = word.decode()
+            core = text.rstrip(punctuation)
+            if core.isalpha():
+                found.append(self._word(core) + self._mark(text[len(core):]))
             else:
                 mixed.append((len(found), text))
                 found.append([])
@@ -169,8 +177,9 @@ class WordEncoder:
         ends = np.cumsum(size)
         ids = self.ids[np.arange(size.sum()) + np.repeat(first - ends + size, size)]
         ends = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
+        marked = any(s in b" ".join(lowered) for s in self.special)
         for i, (text, low) in enumerate(zip(texts, lowered)):
-            if any(s in low for s in self.special):  # their case matters, so the text is taken as it is
+            if marked and any(s in low for s in self.special):  # their case matters, so the text is taken as it is
                 yield np.array(self._encode([text.decode()])[0], np.uint32)
             else:
                 yield ids[ends[i]:ends[i + 1]]

@@ -14,7 +14,7 @@ from seaframe.session import checkpoint_dir
 
 #: Text bytes handled at once inside a task. Working arrays take a small multiple of this, so the
 #: memory of a task is bounded by it, or by the longest single text.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 19
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:

@@ -63,7 +63,7 @@ def split_words(texts: list[bytes], separator: np.ndarray = SPACE) -> Words:
     doc = np.repeat(np.arange(len(texts)), np.diff(bounds))
     if not len(start):
         return Words(np.empty(0, np.uint64), doc, start, end, bounds, data)
-    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(19, int(len(data)).bit_length()))
     letters = mix((np.arange(256, dtype=np.uint64) + np.uint64(1)) * _ODD)
     letters[separator] = 0
     hashes = np.add.reduceat(letters[data] * up[: len(data)], start) * down[start]
