@@ -43,8 +43,9 @@ def parse_double(x) -> Column:
 
 def parse_integral(x) -> Column:
     """A whole number, also written as an integral decimal like 3.0; anything else is NULL."""
-    d = parse_double(x)
-    return F.when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.try_cast("bigint"))
+    t, d = strip(x), parse_double(x)
+    # Whole-number text goes straight to a 64-bit integer, as a double holds only 53 bits.
+    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint")).when((d == F.floor(d)) & (F.abs(d) < F.lit(9.0e18)), d.try_cast("bigint"))
 
 
 def parse_timestamp(x) -> Column:
@@ -78,5 +79,7 @@ def parse_timestamp(x) -> Column:
         us(3).cast("int"), us(1).cast("int"), us(2).cast("int"),
         us(4).cast("int"), us(5).cast("int"), F.lit(0).cast("decimal(16,6)"),
     )
-    return (F.when(t.rlike(ISO_PATTERN), iso_utc)
+    seconds_ok = (iso(6) == "") | (iso(6) <= "59")
+    zone_ok = zone.isin("", "Z") | ((F.substring(zone, 2, 2) <= "18") & (F.substring(zone, 5, 2) <= "59"))
+    return (F.when(t.rlike(ISO_PATTERN), F.when(seconds_ok & zone_ok, iso_utc))
             .when(t.rlike(US_PATTERN), us_local))

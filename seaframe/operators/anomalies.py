@@ -21,7 +21,8 @@ def daily_band_sums(located: DataFrame) -> DataFrame:
             .withColumn("_day", F.to_date("measurement_date"))
             .groupBy(*BASELINE_KEYS, "_day")
             .agg(F.count(F.lit(1)).alias("_n"), F.sum("value").alias("_s"),
-                 F.sum(F.col("value") * F.col("value")).alias("_ss")))
+                 F.sum(F.col("value") * F.col("value")).alias("_ss"),
+                 F.min("value").alias("_lo"), F.max("value").alias("_hi")))
 
 
 def baselines(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
@@ -33,7 +34,8 @@ def baselines(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
     w = Window.partitionBy(*BASELINE_KEYS).orderBy(day_num).rangeBetween(-lookback_days, -1)
     return daily.select(*BASELINE_KEYS, "_day",
                         F.sum("_n").over(w).alias("_bn"), F.sum("_s").over(w).alias("_bs"),
-                        F.sum("_ss").over(w).alias("_bss"))
+                        F.sum("_ss").over(w).alias("_bss"), F.min("_lo").over(w).alias("_blo"),
+                        F.max("_hi").over(w).alias("_bhi"))
 
 
 def score_readings(located: DataFrame, base: DataFrame, z: float = 2.0, high: float = 3.0,
@@ -51,7 +53,8 @@ def score_readings(located: DataFrame, base: DataFrame, z: float = 2.0, high: fl
     mean = F.col("_bs") / n
     var = (F.col("_bss") - F.col("_bs") * F.col("_bs") / n) / (n - F.lit(1))
     sd = F.sqrt(F.greatest(var, F.lit(0.0)))
-    scored = joined.where(n >= F.lit(min_baseline)).withColumn("_sd", sd).where(F.col("_sd") > 0) \
+    # Equal values have no deviation, though rounding in the sums may leave a trace of one.
+    scored = joined.where((n >= F.lit(min_baseline)) & (F.col("_blo") < F.col("_bhi"))).withColumn("_sd", sd).where(F.col("_sd") > 0) \
         .withColumn("z_score", (F.col("value") - mean) / F.col("_sd"))
     kind, zs = F.col("kind"), F.col("z_score")
     atype = (F.when((kind == "temperature") & (zs > z), F.lit("Temperature Spike"))

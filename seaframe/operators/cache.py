@@ -75,7 +75,10 @@ def payload_problems(cache: DataFrame) -> DataFrame:
     """Rows whose payload is missing, not one JSON object, or lacks an array its type needs."""
     text = F.col("prediction_data")
     parsed = F.try_parse_json(text)
-    is_object = F.regexp_like(text, F.lit(r"^\s*\{")) & parsed.isNotNull()
+    # In brackets, text behind the object is either no JSON or a second element.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    is_object = (F.regexp_like(text, F.lit(r"^\s*\{")) & parsed.isNotNull() & alone.isNotNull()
+                 & F.try_variant_get(alone, "$[1]", "variant").isNull())
 
     def has_array(name: str):
         return F.try_variant_get(parsed, f"$.{name}", "array<variant>").isNotNull()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seaframe.functions.numeric import month_start
 from seaframe.functions.regions import REGION_LABELS
@@ -353,15 +354,17 @@ def drift_speed_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_density(spark: SparkSession, root: str) -> DataFrame:
-    """Seawater density and sigma-t of every temperature-salinity pair, for stratification maps."""
-    return explore.profile_density(ts_pairs(spark, root))
+    """Seawater density and sigma-t of every pair of good readings, for stratification maps."""
+    good = F.col("quality_flag").isin(1, 2)
+    return explore.profile_density(explore.ts_pairs(reading(spark, root, "temperature").where(good),
+                                                    reading(spark, root, "salinity").where(good)))
 
 
 PROFILE_DENSITY_SQL = """
 WITH t AS (SELECT float_id, measurement_date, depth_meters, avg(temperature_celsius) AS temperature_celsius
-           FROM temperature_data GROUP BY 1, 2, 3),
+           FROM temperature_data WHERE quality_flag IN (1, 2) GROUP BY 1, 2, 3),
 s AS (SELECT float_id, measurement_date, depth_meters, avg(salinity_psu) AS salinity_psu
-      FROM salinity_data GROUP BY 1, 2, 3),
+      FROM salinity_data WHERE quality_flag IN (1, 2) GROUP BY 1, 2, 3),
 p AS (SELECT * FROM t JOIN s USING (float_id, measurement_date, depth_meters)),
 d AS (SELECT *, CASE WHEN salinity_psu >= 0 THEN
         999.842594 + 6.793952e-2 * temperature_celsius - 9.095290e-3 * pow(temperature_celsius, 2)

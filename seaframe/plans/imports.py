@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaframe.functions.regions import region_of
 from seaframe.schemas import READING_KINDS
 from seaframe.session import new_work_dir, materialize
 from seaframe.sources import uploads as up
@@ -72,9 +73,15 @@ def _now(now: datetime | None) -> datetime:
     return now or datetime.now(timezone.utc).replace(tzinfo=None)
 
 
-def append_floats(store: OceanStore, p: ParsedUploads, now: datetime | None = None) -> DataFrame:
-    """Append the kept fixes of accepted floats files in one job; ids continue above stored ids."""
+def append_floats(store: OceanStore, p: ParsedUploads, now: datetime | None = None,
+                  tag_regions: bool = False) -> DataFrame:
+    """Append the kept fixes of accepted floats files in one job; ids continue above stored ids.
+
+    ``tag_regions`` sets each fix's region from its position instead of taking the file's.
+    """
     rows = kept_floats(p)
+    if tag_regions:
+        rows = rows.withColumn("ocean_region", region_of("latitude", "longitude"))
     first = store.max_id("argo_floats")
     offsets = up.file_offsets(p.headers, p.data)
     ts = F.lit(_now(now)).cast("timestamp_ntz")
@@ -196,11 +203,12 @@ def upsert_float_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, store: OceanStore, path: str, kind: str,
-               now: datetime | None = None) -> DataFrame:
+               now: datetime | None = None, tag_regions: bool = False) -> DataFrame:
     """Import CSV files at ``path`` as one file of ``kind`` into ``store``; returns its report row.
 
     The file lands whole or not at all: floats rows are cleaned row by row, and a reading file with
     a NULL depth or value after cleaning lands nothing. An unsupported kind raises ``ValueError``.
+    ``tag_regions`` sets the region of imported fixes from their positions.
     """
     from seaframe.sources.csvfiles import read_csv_upload
 
@@ -208,7 +216,7 @@ def import_csv(spark: SparkSession, store: OceanStore, path: str, kind: str,
     headers, data = read_csv_upload(spark, path, kind, received)
     p = parse_files(headers, data)
     if kind == "floats":
-        append_floats(store, p, received)
+        append_floats(store, p, received, tag_regions)
     else:
         append_readings(store, p)
     return p.status.drop("null_rows")

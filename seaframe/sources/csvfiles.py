@@ -15,16 +15,17 @@ from seaframe.sources.uploads import SUPPORTED_KINDS
 
 
 def read_csv_upload(spark: SparkSession, path: str, kind: str,
-                    received_at: datetime) -> tuple[DataFrame, DataFrame]:
+                    received_at: datetime, multi_line: bool = False) -> tuple[DataFrame, DataFrame]:
     """(headers, data) in the shape the upload rules take, for CSV files at ``path``.
 
     Every row gets a unique ``line_no`` above 1 (``monotonically_increasing_id``); callers that
-    derive ids from it checkpoint ``data`` first so that the numbers are fixed.
+    derive ids from it checkpoint ``data`` first so that the numbers are fixed. ``multi_line`` accepts
+    line breaks inside quoted cells; each file is then read by one task.
     """
     if kind not in SUPPORTED_KINDS:
         raise ValueError(f"unsupported import kind: {kind!r}")
     raw = (spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).csv(path))
+           .option("enforceSchema", False).option("multiLine", multi_line).csv(path))
     names = [c.lstrip("\ufeff") for c in raw.columns]
     stamp = F.lit(received_at).cast("timestamp_ntz")
     headers = spark.createDataFrame(

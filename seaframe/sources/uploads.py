@@ -1,7 +1,7 @@
 """Uploaded CSV files held as lines: splitting into files, RFC 4180 cells, headers and typed rows.
 
 An upload file is the set of lines sharing (file_name, received_at); line 1 is its header. Cells
-are split by Spark's CSV parser (``from_csv``) and looked up by header name per file, so files with
+are split by one pattern, however many there are, and looked up by header name per file, so files with
 different column orders or extra columns parse in the same job. Parsing never raises: text that
 is not a value of the column's type becomes NULL.
 """
@@ -15,16 +15,14 @@ from seaframe.functions.parse import null_token, parse_double, parse_integral, p
 from seaframe.schemas import READING_KINDS
 
 FILE_KEY = ("file_name", "received_at")
-# Cells read per line; header columns beyond this position are not found.
-MAX_CELLS = 32
+# One cell behind a comma: quoted, with doubled quotes inside, or plain.
+CELL_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
 
 FLOAT_REQUIRED = ("float_id", "latitude", "longitude", "measurement_date")
 FLOAT_OPTIONAL = ("platform_number", "cycle_number", "ocean_region", "status")
 READING_REQUIRED = ("float_id", "measurement_date")
 SUPPORTED_KINDS = ("floats", *READING_KINDS)
 
-_CELL_SCHEMA = ", ".join(f"c{i} string" for i in range(MAX_CELLS))
-
 
 def clean_lines(lines: DataFrame) -> DataFrame:
     """Copies of a stored line removed; one leading byte-order mark and one trailing CR dropped."""
@@ -35,8 +33,10 @@ def clean_lines(lines: DataFrame) -> DataFrame:
 
 def cells(text: Column) -> Column:
     """The RFC 4180 cells of one line as an array of strings (doubled quotes unescaped)."""
-    parsed = F.from_csv(text, _CELL_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"})
-    return F.array(*[parsed[f"c{i}"] for i in range(MAX_CELLS)])
+    found = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(CELL_PATTERN), F.lit(1))
+    return F.transform(found, lambda x: F.when(
+        x.startswith('"') & x.endswith('"') & (F.length(x) > 1),
+        F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))).otherwise(x))
 
 
 def split_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:

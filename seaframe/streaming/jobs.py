@@ -91,8 +91,19 @@ def _line_importer(spark: SparkSession, output: str):
     out_headers = os.path.join(output, "headers")
     out_pending = os.path.join(output, "pending")
 
+    out_keys = os.path.join(output, "lines")
+    line = [*up.FILE_KEY, "line_no"]
+
     def run(batch: DataFrame, batch_id: int) -> None:
-        cleaned = up.clean_lines(batch.drop("_event"))
+        cleaned = materialize(up.clean_lines(batch))
+        seen = read_batches(spark, out_keys, before=batch_id)
+        first, last = cleaned.agg(F.min("received_at"), F.max("received_at")).first()
+        if seen is not None and first is not None:
+            # Only lines received in this batch's time span can be copies of its lines.
+            seen = seen.where(F.col("received_at").between(F.lit(first).cast("timestamp_ntz"),
+                                                           F.lit(last).cast("timestamp_ntz")))
+            cleaned = cleaned.join(seen.select(*line), line, "left_anti")
+        write_batch(cleaned.select(*line), out_keys, batch_id)
         new_headers = cleaned.where(F.col("line_no") == 1).select(
             *up.FILE_KEY, "kind", up.cells(F.col("text")).alias("names"))
         write_batch(new_headers, out_headers, batch_id)
@@ -116,21 +127,19 @@ def _line_importer(spark: SparkSession, output: str):
 
 
 def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
-                     dedupe_horizon: str = "30 days") -> None:
+                     files_per_batch: int = 1) -> None:
     """Clean and append every newly received reading line once; bad rows are dropped, not the file.
 
     Lines are imported one by one against their file's header, so a file's lines may arrive over
     several micro-batches. Headers seen so far are kept in the output; data lines whose header has
     not arrived yet wait in a pending snapshot carried from batch to batch. Copies of a stored line
-    (same file, arrival time and line number) are dropped by the streaming state, which keeps keys
-    for ``dedupe_horizon`` past their arrival time.
+    (same file, arrival time and line number) are dropped by comparing with the keys of all landed lines,
+    so a file may arrive any time after it was received.
     """
     run = _line_importer(spark, output)
 
-    src = (spark.readStream.schema(UPLOAD_LINES).option("maxFilesPerTrigger", 1).parquet(lines_path)
-           .withColumn("_event", F.col("received_at").cast("timestamp"))
-           .withWatermark("_event", dedupe_horizon)
-           .dropDuplicatesWithinWatermark(["file_name", "received_at", "line_no"]))
+    src = (spark.readStream.schema(UPLOAD_LINES).option("maxFilesPerTrigger", files_per_batch)
+           .parquet(lines_path))
     run_available(_start(src, "append", run, checkpoint))
 
 
@@ -205,13 +214,19 @@ def anomaly_alerts(spark: SparkSession, reading_paths: dict[str, str], fixes: Da
         sums = (read_batches(spark, sums_dir).where(F.col("batch_id") <= F.lit(batch_id))
                 .where(F.col("_day").between(first_day, F.to_date(F.lit(span[1])))))
         daily = sums.groupBy(*anom.BASELINE_KEYS, "_day").agg(
-            F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"))
+            F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_ss").alias("_ss"),
+            F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
         alerts = anom.score_readings(located, anom.baselines(daily), z, high)
         write_batch(alerts.withColumn("alert_batch", F.lit(batch_id)), alerts_dir, batch_id)
 
     run_available(_start(src, "append", run, checkpoint))
 
 
+ALERTS = ("kind string, id bigint, float_id string, measurement_date timestamp_ntz, depth_meters double, "
+          "value double, ocean_region string, baseline_n bigint, z_score double, anomaly_type string, "
+          "severity string, alert_batch bigint")
+
+
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     df = read_batches(spark, os.path.join(output, "alerts"))
-    return df.drop("batch_id")
+    return spark.createDataFrame([], ALERTS) if df is None else df.drop("batch_id")
