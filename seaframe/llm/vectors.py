@@ -91,18 +91,20 @@ def _hashed(batches: Iterator[pa.RecordBatch], hashes: int) -> Iterator[pa.Recor
 
 def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Compare the vectors of each bucket block; batches come sorted by code, low and high block."""
-    def compare(rows) -> pa.RecordBatch:
-        node, weight = (np.array(rows[k].to_pylist(), np.int64) for k in ("node", "weight"))
-        block = np.array(rows["block"].to_pylist())
+    def compare(rows: pa.Table) -> pa.RecordBatch | None:
+        rows = rows.combine_chunks().to_batches()[0]
+        node, weight, block = (rows[k].to_numpy() for k in ("node", "weight", "block"))
         code, low, high = (rows[k][0].as_py() for k in ("code", "low", "high"))
-        vectors = np.array(rows["vector"].to_pylist(), np.float64)
-        codes = np.array(rows["codes"].to_pylist(), np.int64)
+        vectors, codes = (rows[k].flatten().to_numpy().reshape(len(node), -1) for k in ("vector", "codes"))
+        vectors = vectors.astype(np.float64)
         vectors /= np.abs(vectors).max(axis=1, keepdims=True)
         vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
         linked = vectors @ vectors.T >= least
         np.fill_diagonal(linked, False)
         if low != high:
             linked &= block[:, None] != block
+        if not linked.any():
+            return None
         # A pair that shares several buckets is counted in the one with the smallest code.
         for k in range(codes.shape[1]):
             earlier = np.where(codes[:, k] < code, codes[:, k], code)
@@ -123,12 +125,13 @@ def _compared(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Re
             if first == last:
                 continue
             if held and tuple(keys[first]) != key:
-                yield compare(pa.concat_tables(held))
+                if found := compare(pa.concat_tables(held)):
+                    yield found
                 held = []
             key = tuple(keys[first])
             held.append(table.slice(first, last - first))
-    if held:
-        yield compare(pa.concat_tables(held))
+    if held and (found := compare(pa.concat_tables(held))):
+        yield found
 
 
 def link_vectors(df: DataFrame, id_column: str, vector_column: str, least: float = 0.9,
