@@ -19,14 +19,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seaframe.session import materialize
+
 FIX_FIELDS = ("fix_id", "latitude", "longitude", "ocean_region")
 
 
-def locate(readings: DataFrame, fixes: DataFrame) -> DataFrame:
+def locate(readings: DataFrame, fixes: DataFrame, save_matches: bool = False) -> DataFrame:
     """``readings`` (with float_id and measurement_date) plus fix_id, latitude, longitude, ocean_region.
 
     The fix is the one with the same float_id and the greatest (measurement_date, id) not after the
-    reading's measurement_date; all four columns are NULL when there is none.
+    reading's measurement_date; all four columns are NULL when there is none. With ``save_matches`` the
+    matches, one row per profile, are checkpointed for a result that is used more than once.
     """
     r_cols = readings.columns
     clash = [c for c in FIX_FIELDS if c in r_cols]
@@ -34,6 +37,8 @@ def locate(readings: DataFrame, fixes: DataFrame) -> DataFrame:
         raise ValueError(f"readings already have columns {clash}")
     keys = readings.select("float_id", "measurement_date").distinct()
     matched = locate_keys(keys, fixes)
+    if save_matches:
+        matched = materialize(matched)
     out = readings.join(matched.hint("shuffle_hash"), ["float_id", "measurement_date"], "left")
     return out.select(*r_cols, *FIX_FIELDS)
 

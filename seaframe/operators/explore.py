@@ -284,7 +284,8 @@ def mixed_layer_depth(temperature: DataFrame, ref_depth: float = 10.0, ref_windo
     The reference level is the good-quality level closest to ``ref_depth`` within ``ref_window``
     metres (the shallower one on a tie, then the smaller id). The mixed-layer depth is the shallowest
     deeper level whose temperature differs from the reference by more than ``threshold`` degrees;
-    NULL when the whole profile stays within it. Everything is an aggregate per profile plus one
+    NULL when the whole profile stays within it. Profiles without a reference level are kept, with NULL
+    for the level and the mixed-layer depth; ``n_levels`` counts good levels. Everything is an aggregate per profile plus one
     equi-join on (float, time), so no profile's levels are collected into a list.
     """
     keys = ["float_id", "measurement_date"]
@@ -293,13 +294,14 @@ def mixed_layer_depth(temperature: DataFrame, ref_depth: float = 10.0, ref_windo
     ref = near.groupBy(*keys).agg(F.min(F.struct(
         F.abs(F.col("depth_meters") - F.lit(ref_depth)).alias("off"), F.col("depth_meters").alias("depth"),
         F.col("id").alias("id"), F.col("temperature_celsius").alias("t"))).alias("_ref"))
-    levels = good.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_levels"),
-                                     F.max("depth_meters").alias("max_depth_m"))
+    is_good = F.coalesce(F.col("quality_flag").isin(1, 2), F.lit(False))
+    levels = temperature.groupBy(*keys).agg(F.count_if(is_good).alias("n_levels"),
+                                            F.max(F.when(is_good, F.col("depth_meters"))).alias("max_depth_m"))
     below = (good.join(ref, keys, "inner")
              .where((F.col("depth_meters") > F.col("_ref.depth"))
                     & (F.abs(F.col("temperature_celsius") - F.col("_ref.t")) > F.lit(threshold)))
              .groupBy(*keys).agg(F.min("depth_meters").alias("mixed_layer_depth_m")))
-    out = ref.join(levels, keys, "inner").join(below, keys, "left")
+    out = levels.join(ref, keys, "left").join(below, keys, "left")
     return out.select(*keys, F.col("_ref.depth").alias("ref_depth_m"),
                       F.col("_ref.t").alias("ref_temperature"), "mixed_layer_depth_m",
                       "max_depth_m", "n_levels")

@@ -20,10 +20,11 @@ def upsert_fixes(spark: SparkSession, current: DataFrame, updates: DataFrame, ta
     ``updates`` carries file_name, received_at, line_no and ``_offset`` (its id offset). Updates are
     newer than every current row, later received_at then larger line_no wins among updates, larger
     id among current rows. The merge is one aggregation per key, with map-side partial aggregation.
+    The snapshot has all stored columns, and updates are stamped with the time of the merge.
     """
     first = current.agg(F.max("id")).first()[0] or 0
     cur = current.select(
-        *FIX_COLUMNS, "id", F.col("id").alias("origin_id"),
+        *FIX_COLUMNS, "id", "created_at", "updated_at", F.col("id").alias("origin_id"),
         F.lit(None).cast("string").alias("origin_file"),
         F.lit(None).cast("timestamp_ntz").alias("origin_received_at"),
         F.lit(None).cast("bigint").alias("origin_line"),
@@ -31,6 +32,7 @@ def upsert_fixes(spark: SparkSession, current: DataFrame, updates: DataFrame, ta
                  F.col("id").alias("n")).alias("_rank"))
     upd = updates.select(
         *FIX_COLUMNS, (F.lit(first) + F.col("_offset") + F.col("line_no")).alias("id"),
+        F.localtimestamp().alias("created_at"), F.localtimestamp().alias("updated_at"),
         F.lit(None).cast("bigint").alias("origin_id"), F.col("file_name").alias("origin_file"),
         F.col("received_at").alias("origin_received_at"), F.col("line_no").alias("origin_line"),
         F.struct(F.lit(1).alias("src"), F.col("received_at").alias("t"),

@@ -44,8 +44,10 @@ def newest_measurements(readings: DataFrame, floats: DataFrame | None = None,
         out = _newest_first(out)
         return out.limit(int(limit)) if bounded else out
     counted = out.join(region_fix_counts(floats, region), "float_id", "inner")
+    repeats = F.col("n_region_fixes")
     if bounded:
         counted = _newest_first(counted).limit(int(limit))
-    expanded = counted.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.col("n_region_fixes"))))
+        repeats = F.least(repeats, F.lit(max(1, int(limit))))  # more can't reach the page
+    expanded = counted.withColumn("_rep", F.explode(F.sequence(F.lit(1), repeats)))
     expanded = _newest_first(expanded.select(*cols, F.lit(region).alias("ocean_region")))
     return expanded.limit(int(limit)) if bounded else expanded

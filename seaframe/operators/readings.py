@@ -29,6 +29,6 @@ def long_readings(tables: dict[str, DataFrame], extra: bool = False) -> DataFram
     return reduce(DataFrame.unionByName, frames)
 
 
-def locate_readings(floats: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def locate_readings(floats: DataFrame, tables: dict[str, DataFrame], save_matches: bool = False) -> DataFrame:
     """Every reading with the position and stored region of its float's last fix at or before it."""
-    return locate(long_readings(tables), floats)
+    return locate(long_readings(tables), floats, save_matches)

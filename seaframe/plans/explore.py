@@ -43,7 +43,11 @@ def depth_profiles(spark: SparkSession, root: str, kind: str = "salinity",
                    end: str = "2024-03-31 23:59:59.999999", depth_min: float = 0.0,
                    depth_max: float = 500.0) -> DataFrame:
     """Depth-ordered profiles of one kind inside a box, a period and a depth range."""
-    located = locate(as_long(kind, reading(spark, root, kind)), floats(spark, root))
+    # Readings are chosen before they are matched, and no fix after the period can be a match.
+    first, last = (F.to_timestamp_ntz(F.lit(t)) for t in (start, end))
+    chosen = as_long(kind, reading(spark, root, kind)).where(
+        F.col("measurement_date").between(first, last) & F.col("depth_meters").between(depth_min, depth_max))
+    located = locate(chosen, floats(spark, root).where(F.col("measurement_date") <= last))
     return explore.depth_profiles(located, lat_min, lat_max, lon_min, lon_max, start, end,
                                   depth_min, depth_max)
 
@@ -307,16 +311,6 @@ FROM argo_floats GROUP BY ALL
 """
 
 
-def dedupe_readings_frame(tables: dict[str, DataFrame]) -> DataFrame:
-    from seaframe.operators.readings import long_readings
-
-    long = long_readings(tables, extra=True)
-    group = ["kind", "float_id", "measurement_date", "depth_meters", "value", "quality_flag", "extra"]
-    out = explore.dedupe_groups(long, group, [])
-    return out.select("kind", "id", "float_id", "measurement_date", "depth_meters", "value",
-                      "quality_flag", "extra", "copies")
-
-
 DEDUPE_READINGS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{k}' AS kind, min(id) AS id, float_id, measurement_date, depth_meters, {v} AS value, "
     f"quality_flag, {e} AS extra, count(*) AS copies FROM {t} GROUP BY ALL"
@@ -336,14 +330,15 @@ r AS (SELECT float_id, measurement_date,
              arg_min(depth_meters, (abs(depth_meters - 10), depth_meters, id)) AS ref_depth_m,
              arg_min(temperature_celsius, (abs(depth_meters - 10), depth_meters, id)) AS ref_temperature
       FROM g WHERE abs(depth_meters - 10) <= 5 GROUP BY 1, 2),
-l AS (SELECT float_id, measurement_date, count(*) AS n_levels, max(depth_meters) AS max_depth_m
-      FROM g GROUP BY 1, 2),
+l AS (SELECT float_id, measurement_date, count(*) FILTER (WHERE quality_flag IN (1, 2)) AS n_levels,
+             max(depth_meters) FILTER (WHERE quality_flag IN (1, 2)) AS max_depth_m
+      FROM temperature_data GROUP BY 1, 2),
 b AS (SELECT g.float_id, g.measurement_date, min(g.depth_meters) AS mixed_layer_depth_m
       FROM g JOIN r USING (float_id, measurement_date)
       WHERE g.depth_meters > r.ref_depth_m AND abs(g.temperature_celsius - r.ref_temperature) > 0.2
       GROUP BY 1, 2)
-SELECT r.float_id, r.measurement_date, ref_depth_m, ref_temperature, mixed_layer_depth_m, max_depth_m, n_levels
-FROM r JOIN l USING (float_id, measurement_date) LEFT JOIN b USING (float_id, measurement_date)
+SELECT float_id, measurement_date, ref_depth_m, ref_temperature, mixed_layer_depth_m, max_depth_m, n_levels
+FROM l LEFT JOIN r USING (float_id, measurement_date) LEFT JOIN b USING (float_id, measurement_date)
 """
 
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaframe.operators.explore import dedupe_groups
 from seaframe.operators.maintenance import write_clustered, write_snapshot
 from seaframe.plans.common import floats, readings
-from seaframe.plans.explore import dedupe_float_fixes_frame, dedupe_readings_frame
+from seaframe.plans.explore import dedupe_float_fixes_frame
 from seaframe.schemas import READING_KINDS
 from seaframe.session import new_work_dir
 
@@ -21,13 +23,20 @@ def dedupe_float_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_readings(spark: SparkSession, root: str) -> DataFrame:
-    """The reading tables without re-imported copies, each written as a new snapshot."""
+    """The reading tables without re-imported copies, each written as a new snapshot.
+
+    A snapshot has the stored columns of its table and ``copies``, the number of equal rows.
+    """
     work = new_work_dir(spark, "readings-dedup")
-    frames = dedupe_readings_frame(readings(spark, root))
-    frames.write.partitionBy("kind").mode("errorifexists").parquet(os.path.join(work, "readings"))
-    back = spark.read.parquet(os.path.join(work, "readings"))
-    return back.select("kind", "id", "float_id", "measurement_date", "depth_meters", "value",
-                       "quality_flag", "extra", "copies")
+    kept = []
+    for kind, df in readings(spark, root).items():
+        table, value, extra = READING_KINDS[kind]
+        unique = dedupe_groups(df, [c for c in df.columns if c != "id"], [])
+        snapshot = write_snapshot(spark, unique.select(*df.columns, "copies"), os.path.join(work, table))
+        kept.append(snapshot.select(
+            F.lit(kind).alias("kind"), "id", "float_id", "measurement_date", "depth_meters",
+            F.col(value).alias("value"), "quality_flag", F.col(extra).alias("extra"), "copies"))
+    return reduce(DataFrame.unionByName, kept)
 
 
 def write_clustered_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -42,5 +51,3 @@ def write_clustered_readings(spark: SparkSession, root: str) -> DataFrame:
                                                  F.col("month").cast("date").alias("month"))
         out = back if out is None else out.unionByName(back)
     return out
-
-

@@ -26,13 +26,14 @@ def valid_requests(spark: SparkSession, root: str) -> DataFrame:
     return fc.validate_requests(read_table(spark, root, "prediction_requests"))
 
 
-def located_window(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    """Located readings of the history window only; the date filter reaches the Parquet scans."""
-    lo, hi = fc.history_window(as_of)
+def located_window(spark: SparkSession, root: str, as_of: date, days: int = 31,
+                   save_matches: bool = False) -> DataFrame:
+    """Located readings of the ``days`` up to ``as_of`` only; the date filter reaches the Parquet scans."""
+    lo, hi = fc.history_window(as_of, days)
     tables = {k: v.where((F.col("measurement_date") >= F.lit(lo)) & (F.col("measurement_date") < F.lit(hi)))
               for k, v in readings(spark, root).items()}
     fixes = floats(spark, root).where(F.col("measurement_date") < F.lit(hi))
-    return locate_readings(fixes, tables)
+    return locate_readings(fixes, tables, save_matches)
 
 
 def history_for(spark: SparkSession, root: str, valid: DataFrame, as_of: date,
@@ -140,10 +141,9 @@ def export_forecast_csv(spark: SparkSession, root: str, as_of: date = AS_OF) ->
 def detect_anomalies(spark: SparkSession, root: str, z: float = 2.0, high: float = 3.0) -> DataFrame:
     """Readings far from the previous 30 days of their kind, region and 100 m band.
 
-    The located readings feed both the baselines and the scoring, so they are checkpointed once
-    instead of being located twice.
+    The located readings feed both the baselines and the scoring, so the matched fixes are saved.
     """
-    located = materialize(locate_readings(floats(spark, root), readings(spark, root)))
+    located = locate_readings(floats(spark, root), readings(spark, root), save_matches=True)
     return anom.detect_anomalies(located, z, high)
 
 

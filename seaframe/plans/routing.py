@@ -4,19 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaframe.operators import anomalies as anom
 from seaframe.operators import forecast as fc
+from seaframe.operators.explore import nearest_floats
 from seaframe.operators.joins import latest_fix_per_float
-from seaframe.operators.readings import locate_readings
-from seaframe.plans.common import floats, readings
-from seaframe.plans.predictions import history_for, valid_requests
+from seaframe.plans.common import floats
+from seaframe.plans.predictions import history_for, located_window, valid_requests
 from seaframe.session import materialize
 
-# Most extreme anomalies listed per anomaly request (a top-k report; the count covers all of them).
-TOP_ANOMALIES = 10
+BASELINE_DAYS = 30
 TRAJECTORY_DAYS = 30
 
 
@@ -25,7 +24,31 @@ def _series(df: DataFrame, date_col: str, name: str) -> DataFrame:
     return df.groupBy("request_id").agg(F.sort_array(F.collect_list(point)).alias(name))
 
 
+def _request_paths(asks: DataFrame, fixes: DataFrame) -> DataFrame:
+    """The projected path of one float per trajectory request.
+
+    It is the float nearest the coordinates asked for. Without usable coordinates it is the float of the
+    region that was heard from last. Floats with a single fix have no path and are not considered.
+    """
+    step = F.struct("step", F.col("forecast_date").alias("date"), "latitude", "longitude")
+    paths = materialize(anom.forecast_trajectory(fixes, TRAJECTORY_DAYS).groupBy("float_id")
+                        .agg(F.sort_array(F.collect_list(step)).alias("path")))
+    latest = latest_fix_per_float(fixes, "latitude", "longitude", "ocean_region").join(
+        paths.select("float_id"), "float_id", "left_semi")
+    spots = asks.where("latitude between -90 and 90 and longitude between -180 and 180").select(
+        F.col("request_id").alias("point_id"), "latitude", "longitude")
+    nearest = nearest_floats(latest, spots, k=1).select(F.col("point_id").alias("request_id"),
+                                                        F.col("float_id").alias("_nearest"))
+    newest = latest.groupBy(F.col("ocean_region").alias("region_label")).agg(
+        F.max_by("float_id", F.struct("measurement_date", "id")).alias("_newest"))
+    chosen = (asks.select("request_id", "region_label").join(nearest, "request_id", "left")
+              .join(newest, "region_label", "left")
+              .select("request_id", F.coalesce("_nearest", "_newest").alias("float_id")))
+    return chosen.join(paths, "float_id").select("request_id", F.col("float_id").alias("path_float_id"), "path")
+
+
 def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
+    """One row per valid request, with the result that its type asks for."""
     valid = materialize(valid_requests(spark, root))
     fl = floats(spark, root)
 
@@ -35,39 +58,27 @@ def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     labels = fc.trend_labels(valid, history, trend)
     summaries = fc.prediction_summaries(valid, labels, scores).select("request_id", "summary")
 
-    # Anomaly requests: anomalies of the region within the request's horizon before as_of.
+    # Anomaly requests: all anomalies of the region in the request's days up to as_of, tallied by day so that
+    # a request's row stays small. Only the days that the longest request and its baselines need are read.
     asks = valid.where((F.col("prediction_type") == "anomaly") & F.col("region_label").isNotNull())
     keys = asks.select(F.col("region_label").alias("ocean_region"), "horizon_days").distinct()
-    found = anom.detect_anomalies(materialize(locate_readings(fl, readings(spark, root))))
-    day = F.to_date("measurement_date")
-    in_window = found.join(keys, "ocean_region").where(
-        (day > F.date_sub(F.lit(as_of), F.col("horizon_days").cast("int"))) & (day <= F.lit(as_of)))
-    counts = in_window.groupBy("ocean_region", "horizon_days").agg(F.count(F.lit(1)).alias("anomaly_count"))
-    rank = F.row_number().over(Window.partitionBy("ocean_region", "horizon_days")
-                               .orderBy(F.desc(F.abs("z_score")), "kind", "id"))
-    desc = F.format_string("%s %s at %.0f m: %.3f (z = %.2f)", F.col("kind"), F.col("float_id"),
-                           F.col("depth_meters"), F.col("value"), F.col("z_score"))
-    top = (in_window.withColumn("_r", rank).where(F.col("_r") <= TOP_ANOMALIES)
-           .groupBy("ocean_region", "horizon_days").agg(F.sort_array(F.collect_list(F.struct(
-               F.col("_r").alias("rank"), day.alias("date"), F.col("anomaly_type").alias("type"),
-               "severity", desc.alias("description")))).alias("anomalies")))
+    longest = asks.agg(F.max("horizon_days")).first()[0] or 0
+    found = anom.detect_anomalies(located_window(spark, root, as_of, longest + BASELINE_DAYS, save_matches=True),
+                                  lookback_days=BASELINE_DAYS)
+    tally = found.groupBy("ocean_region", F.to_date("measurement_date").alias("date"), "anomaly_type", "severity").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.abs("z_score")).alias("largest_z"))
+    listed = (tally.join(keys, "ocean_region")
+              .where(F.col("date") > F.date_sub(F.lit(as_of), F.col("horizon_days").cast("int")))
+              .groupBy("ocean_region", "horizon_days").agg(
+                  F.sum("n").alias("anomaly_count"),
+                  F.sort_array(F.collect_list(F.struct("date", F.col("anomaly_type").alias("type"), "severity",
+                                                       F.col("n").alias("count"), "largest_z"))).alias("anomalies")))
     anomaly_rows = (asks.select("request_id", F.col("region_label").alias("ocean_region"), "horizon_days")
-                    .join(counts, ["ocean_region", "horizon_days"], "left")
-                    .join(top, ["ocean_region", "horizon_days"], "left")
+                    .join(listed, ["ocean_region", "horizon_days"], "left")
                     .select("request_id", F.coalesce("anomaly_count", F.lit(0)).alias("anomaly_count"),
                             "anomalies"))
 
-    # Trajectory requests: mean projected position of the floats whose latest fix is in the region.
-    last_region = latest_fix_per_float(fl, "ocean_region").select("float_id", "ocean_region")
-    proj = anom.forecast_trajectory(fl, TRAJECTORY_DAYS).join(last_region, "float_id")
-    steps = proj.groupBy("ocean_region", "step").agg(
-        F.min("forecast_date").alias("date"), F.avg("latitude").alias("latitude"),
-        F.avg("longitude").alias("longitude"), F.count(F.lit(1)).alias("n_floats"))
-    paths = steps.groupBy("ocean_region").agg(F.sort_array(F.collect_list(F.struct(
-        "step", "date", "latitude", "longitude", "n_floats"))).alias("path"))
-    traj_rows = (valid.where(F.col("prediction_type") == "trajectory")
-                 .select("request_id", F.col("region_label").alias("ocean_region"))
-                 .join(paths, "ocean_region", "left").select("request_id", "path"))
+    traj_rows = _request_paths(valid.where(F.col("prediction_type") == "trajectory"), fl)
 
     out = (valid.join(labels, "request_id", "left").join(scores, "request_id", "left")
            .join(summaries, "request_id", "left")
@@ -78,4 +89,4 @@ def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
     return out.select(
         "request_id", "prediction_type", "type_label", "range_label", "region_label", "horizon_days",
         coords.alias("coordinates"), "trend", "confidence_percentage", "model_accuracy", "summary",
-        "history", "forecast", "anomaly_count", "anomalies", "path")
+        "history", "forecast", "anomaly_count", "anomalies", "path_float_id", "path")

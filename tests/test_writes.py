@@ -2,7 +2,7 @@
 
 import json
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -44,6 +44,9 @@ def test_upsert_keeps_newest_per_float_and_cycle(spark, tmp_root):
     by = {(r.float_id, r.cycle_number, r.latitude): r for r in got}
     assert set(by) == {("A", 5, 2.0), ("A", None, 3.0), ("B", 7, 8.0), ("C", None, 7.0)}
     assert by[("B", 7, 8.0)].origin_file == "f2" and by[("A", 5, 2.0)].origin_id == 2
+    stored = spark.read.parquet(os.path.join(tmp_root, "snap"))
+    assert {f.name: f.dataType for f in ARGO_FLOATS}.items() <= {f.name: f.dataType for f in stored.schema}.items()
+    assert stored.where("origin_file is not null and (created_at is null or updated_at is null)").count() == 0
 
 
 def test_clustered_layout(spark):
@@ -136,14 +139,21 @@ def test_routed_predictions_hold_one_row_per_request(spark):
     hist = {}
     for r in predictions.daily_history(spark, folder).collect():
         hist.setdefault(r.request_id, []).append((r.day, r.value))
+    found = predictions.detect_anomalies(spark, folder).select("ocean_region", "measurement_date").collect()
+    paths = {}
+    for r in predictions.forecast_trajectory(spark, folder).collect():
+        paths.setdefault(r.float_id, []).append((r.step, r.forecast_date, r.latitude, r.longitude))
     for rid, r in rows.items():
         assert r.summary
         got = [(p.date, p.value) for p in (r.history or [])]
         assert got == sorted(hist.get(rid, []))
         if r.prediction_type == "anomaly" and r.region_label:
-            assert r.anomaly_count >= len(r.anomalies or []) and len(r.anomalies or []) <= 10
-        if r.prediction_type == "trajectory" and r.path:
-            assert len(r.path) == 30
+            first = predictions.AS_OF - timedelta(days=r.horizon_days)
+            want = sum(a.ocean_region == r.region_label and first < a.measurement_date.date() <= predictions.AS_OF
+                       for a in found)
+            assert r.anomaly_count == want == sum(a["count"] for a in r.anomalies or [])
+        if r.prediction_type == "trajectory" and r.region_label:
+            assert [tuple(step) for step in r.path] == sorted(paths[r.path_float_id])
 
 
 def test_fixed_width_lines_hold_the_counts(spark):
