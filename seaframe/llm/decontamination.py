@@ -1,15 +1,15 @@
 """Find benchmark passages inside training texts.
 
-Every benchmark item gives SimHash fingerprints of windows about its own size. Texts are read through
-windows of the same sizes, and an index over blocks of the fingerprint's bits finds every pair within
-a given Hamming distance. Each find is then verified: the item and the passage it points to must have
-alike weighted word shingles.
+A passage is found when its weighted word shingles are at least 0.8 alike to those of a benchmark item.
+Such a passage lacks at most a fifth of the item's weight, so it holds at least one of any shingles that
+weigh more than a fifth together. Every item is indexed by its rarest shingles up to that weight. Around
+each place where a text holds one of them, the similarity of every passage is computed, so nothing above
+the limit is missed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -17,136 +17,113 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaframe.llm.tasks import text_chunks
-from seaframe.llm.words import NOT_ALNUM, Words, shingles, split_words
+from seaframe.llm.words import NOT_ALNUM, shingles, split_words
 
-#: Window sizes in words, multiples of STEP; an item takes the largest that leaves STEP - 1 words over.
-WIDTHS = (4, 8, 12, 16, 24, 32, 48, 64, 96, 128, 192, 256, 384, 512)
-#: Texts are read at every STEP-th word, items at every word, so a copied passage always lines up.
-STEP = 4
 SHINGLE = 5
-#: Greatest number of fingerprint bits in which a found window may differ.
-RADIUS = 3
+#: Items of fewer words are too short to tell a copy from chance.
+SHORTEST = 7
 SIMILARITY = 0.8
 #: Benchmark items held in memory at once; a larger benchmark is searched block by block.
 ITEMS_AT_ONCE = 20_000
 
 
-def _sums(words: Words, step: int) -> np.ndarray:
-    """Running counts of set hash bits after every ``step`` words."""
-    count = len(words.hashes) // step * step
-    bits = np.unpackbits(words.hashes[:count].view(np.uint8)).reshape(-1, step, 64)
-    sums = np.zeros((len(bits) + 1, 64), np.int32)
-    np.cumsum(bits.sum(axis=1, dtype=np.uint8), axis=0, out=sums[1:])
-    return sums
-
-
-def fingerprints(sums: np.ndarray, width: int, step: int) -> np.ndarray:
-    """SimHash of every window of ``width`` words: the bits that most of its words have set."""
-    k = width // step
-    if len(sums) <= k:
-        return np.empty(0, np.uint64)
-    return np.packbits(sums[k:] - sums[:-k] > width // 2, axis=1).view(np.uint64).ravel()
-
-
-@dataclass
-class ItemIndex:
-    """Fingerprints of one window size, sorted once for each block of bits."""
-
-    prints: np.ndarray
-    item: np.ndarray
-    offset: np.ndarray
-    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # present values, sorted values, their order
-
-    @staticmethod
-    def build(prints: np.ndarray, item: np.ndarray, offset: np.ndarray) -> ItemIndex:
-        blocks = []
-        # With one block more than bits may differ, two fingerprints within the radius agree in a block.
-        for values in _parts(prints):
-            order = np.argsort(values, kind="stable")
-            present = np.zeros(1 << 16, bool)
-            present[values] = True
-            blocks.append((present, values[order], order))
-        return ItemIndex(prints, item, offset, blocks)
-
-    def near(self, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All (window, entry) pairs that differ in at most RADIUS bits."""
-        found = []
-        for values, (present, known, order) in zip(_parts(prints), self.blocks):
-            at = np.flatnonzero(present[values])
-            low, high = (np.searchsorted(known, values[at], side) for side in ("left", "right"))
-            n = high - low
-            window = np.repeat(at, n)
-            entry = order[np.arange(len(window)) + np.repeat(low - np.cumsum(n) + n, n)]
-            close = np.bitwise_count(prints[window] ^ self.prints[entry]) <= RADIUS
-            found.append(np.stack([window[close], entry[close]]))
-        return tuple(np.unique(np.concatenate(found, axis=1), axis=1))
-
-
-def _parts(prints: np.ndarray) -> list[np.ndarray]:
-    """The RADIUS + 1 = 4 blocks of 16 bits of each fingerprint."""
-    return [((prints >> np.uint64(16 * k)) & np.uint64(0xFFFF)).astype(np.int64) for k in range(RADIUS + 1)]
+def _weights(items: int, seen: np.ndarray) -> np.ndarray:
+    """Weight of shingles that ``seen`` of all items have, in whole numbers, so that sums are exact."""
+    return np.rint(np.log(1 + items / seen) * (1 << 20)).astype(np.int64)
+
+
+def _distinct_sums(previous: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """Total weight of the distinct shingles in every window of ``count`` places, cut at the ends.
+
+    The first window ends with the first shingle and the last one starts with the last. ``previous`` is the
+    place of the same shingle before, or one before all windows.
+    """
+    place = np.arange(len(weights))
+    # A shingle is new to the windows that start after its last occurrence and still reach it.
+    first = np.maximum(previous, place - count) + count
+    change = np.zeros(len(weights) + count, np.int64)
+    np.add.at(change, first, weights)
+    np.subtract.at(change, place + count, weights)
+    return np.cumsum(change)[:-1]
 
 
 class Benchmark:
-    """Items with their shingles, shingle weights and window indexes."""
+    """Items with their shingles, the shingles' weights, and an index of each item's rarest ones."""
 
     def __init__(self, ids: list, texts: list[bytes]):
         self.ids = ids
         words = split_words(texts, NOT_ALNUM)
         hashes, bounds = shingles(words, SHINGLE)
-        self.length = np.diff(words.bounds)
+        self.count = np.diff(bounds)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-        every, seen = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]), return_counts=True)
-        self.shingles, self.weights = every, np.log(1 + len(ids) / np.maximum(seen, 1))
-        self.rare = np.log(1 + len(ids))
-        self.indexes: dict[int, ItemIndex] = {}
-        by_width: dict[int, list] = {}
-        for i, length in enumerate(self.length):
-            widths = [w for w in WIDTHS if w <= length - STEP + 1]
-            if widths:
-                first = words.bounds[i]
-                part = Words(words.hashes[first:first + length], *[None] * 5)
-                prints = fingerprints(_sums(part, 1), widths[-1], 1)
-                by_width.setdefault(widths[-1], []).append((prints, np.full(len(prints), i), np.arange(len(prints))))
-        for width, parts in by_width.items():
-            self.indexes[width] = ItemIndex.build(*(np.concatenate(x) for x in zip(*parts)))
-
-    def weight(self, found: np.ndarray) -> float:
-        """Total weight of shingles; those of no item weigh as much as those of one."""
-        if not len(found):
-            return 0.0
+        self.shingles, seen = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]), return_counts=True)
+        self.weights, self.rare = _weights(len(ids), seen), _weights(len(ids), np.ones(1))[0]
+        self.total = [int(self.weight(own).sum()) for own in self.sets]
+        keys, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for i in np.flatnonzero(np.diff(words.bounds) >= SHORTEST):
+            weights = self.weight(self.sets[i])
+            order = np.argsort(-weights, kind="stable")
+            enough = np.searchsorted(np.cumsum(weights[order]), (1 - SIMILARITY) * self.total[i] + 1, "right") + 1
+            keys.append(self.sets[i][order[:enough]])
+            owner.append(np.full(len(keys[-1]), i))
+        keys, owner = np.concatenate(keys), np.concatenate(owner)
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.owner = keys[order], owner[order]
+        self.present = np.zeros(1 << 20, bool)
+        self.present[keys >> np.uint64(44)] = True
+
+    def weight(self, found: np.ndarray) -> np.ndarray:
+        """Weights of shingles; those of no item weigh as much as those of one."""
+        if not len(self.shingles):
+            return np.full(len(found), self.rare)
         at = np.minimum(np.searchsorted(self.shingles, found), len(self.shingles) - 1)
-        return float(np.where(self.shingles[at] == found, self.weights[at], self.rare).sum())
+        return np.where(self.shingles[at] == found, self.weights[at], self.rare)
 
     def search(self, texts: list[bytes]) -> list[tuple[int, int, int, float]]:
-        """(text, item, first word, similarity) of the best verified passage for each text and item."""
-        words = split_words(texts, NOT_ALNUM)
-        hashes, bounds = shingles(words, SHINGLE)
-        sums, best = _sums(words, STEP), {}
-        for width, index in self.indexes.items():
-            window, entry = index.near(fingerprints(sums, width, STEP))
-            first = window * STEP
-            inside = words.doc[first] == words.doc[first + width - 1] if len(first) else first
-            places = {(int(words.doc[f]), int(index.item[e]), int(f - index.offset[e]))
-                      for f, e, ok in zip(first, entry, inside) if ok}
-            for doc, item, start in places:
-                start -= words.bounds[doc]
-                count = self.length[item] - SHINGLE + 1
-                part = hashes[bounds[doc] + max(0, start):min(bounds[doc + 1], bounds[doc] + start + count)]
-                part = np.unique(part)
-                common = self.weight(np.intersect1d(part, self.sets[item], assume_unique=True))
-                union = self.weight(part) + self.weight(self.sets[item]) - common
-                alike = common / union if union else 0.0
-                if alike >= SIMILARITY and alike > best.get((doc, item), (0, 0.0))[1]:
-                    best[doc, item] = (max(0, int(start)), alike)
-        return [(doc, item, start, alike) for (doc, item), (start, alike) in sorted(best.items())]
+        """(text, item, first word, similarity) of the best passage for each text and item."""
+        hashes, bounds = shingles(split_words(texts, NOT_ALNUM), SHINGLE)
+        at = np.flatnonzero(self.present[hashes >> np.uint64(44)])
+        low, high = (np.searchsorted(self.keys, hashes[at], side) for side in ("left", "right"))
+        n = high - low
+        at = np.repeat(at, n)
+        if not len(at):
+            return []
+        item = self.owner[np.arange(len(at)) + np.repeat(low - np.cumsum(n) + n, n)]
+        doc = np.searchsorted(bounds, at, "right") - 1
+        order = np.lexsort((at, item, doc))
+        at, item, doc = at[order], item[order], doc[order]
+        apart = (np.diff(doc) != 0) | (np.diff(item) != 0) | (np.diff(at) >= 2 * self.count[item[1:]])
+        edges = np.concatenate([[0], np.flatnonzero(apart) + 1, [len(at)]])
+        best: dict[tuple[int, int], tuple[int, float]] = {}
+        for a, b in zip(edges[:-1], edges[1:]):
+            key = int(doc[a]), int(item[a])
+            count = int(self.count[key[1]])
+            first = max(bounds[key[0]], at[a] - count + 1)
+            start, alike = self._best_passage(hashes[first:min(bounds[key[0] + 1], at[b - 1] + count)], key[1])
+            if alike >= SIMILARITY and alike > best.get(key, (0, 0.0))[1]:
+                best[key] = int(first - bounds[key[0]]) + start, alike
+        return [(*key, *found) for key, found in sorted(best.items())]
+
+    def _best_passage(self, part: np.ndarray, item: int) -> tuple[int, float]:
+        """First shingle and similarity of the passage most like the item, among all of the item's length."""
+        count, own = int(self.count[item]), self.sets[item]
+        weights = self.weight(part)
+        shared = own[np.minimum(np.searchsorted(own, part), len(own) - 1)] == part
+        order = np.argsort(part, kind="stable")
+        previous = np.full(len(part), -count)
+        again = part[order[1:]] == part[order[:-1]]
+        previous[order[1:][again]] = order[:-1][again]
+        common = _distinct_sums(previous, weights * shared, count)
+        alike = common / (_distinct_sums(previous, weights, count) + self.total[item] - common)
+        top = int(alike.argmax())
+        return max(0, top - count + 1), float(alike[top])
 
 
 def find_passages(df: DataFrame, id_column: str, text_column: str, items: DataFrame, item_id: str,
                   item_text: str) -> DataFrame:
     """One row per text and benchmark item found in it: ids, first word and similarity.
 
-    Words are runs of letters and digits without regard to case. Items of fewer than 8 words are too
+    Words are runs of letters and digits without regard to case. Items of fewer than 7 words are too
     short to tell a copy from chance and are never found; neither are null or empty ones. An item that is
     stored twice is found twice.
     """

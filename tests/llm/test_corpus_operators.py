@@ -124,6 +124,36 @@ def test_copied_passages_are_found(spark):
     assert sorted((r["id"], r["item"], r["first_word"]) for r in found.collect()) == [(i, i, i) for i in range(12)]
 
 
+def test_edited_passages_equal_brute_force():
+    draw = random.Random(8)
+    words = lambda n: [f"t{draw.randrange(3000)}" for _ in range(n)]
+    items = [words(n) for n in (7, 12, 15, 30, 49, 52, 59, 59, 100, 100)] + [words(6) * 9]
+    texts = []
+    for item in items * 12:
+        copy = list(item)
+        for _ in range(draw.randint(0, 2)):
+            at = draw.randrange(len(copy))
+            copy[at:at + draw.randint(0, 1)] = words(draw.randint(0, 1))
+        texts.append(words(draw.randint(0, 9)) + copy + words(draw.randint(0, 9)))
+    cut = lambda w: [tuple(w[k:k + 5]) for k in range(len(w) - 4)]
+    sets = [set(cut(item)) for item in items]
+    weight = lambda part: sum(np.log(1 + len(items) / max(1, sum(s in x for x in sets))) for s in part)
+    expected = {}
+    for i, text in enumerate(texts):
+        own = cut(text)
+        for j, item in enumerate(items):
+            if sets[j].isdisjoint(own):
+                continue
+            n = len(item) - 4
+            parts = [set(own[max(0, k):k + n]) for k in range(1 - n, len(own))]
+            alike = max(weight(p & sets[j]) / weight(p | sets[j]) for p in parts)
+            if alike > 0.8 - 1e-9:
+                expected[i, j] = pytest.approx(alike, abs=1e-5)
+    benchmark = decontamination.Benchmark(list(range(len(items))), [" ".join(x).encode() for x in items])
+    found = benchmark.search([" ".join(x).encode() for x in texts])
+    assert len(expected) > 60 and {(i, j): alike for i, j, _, alike in found} == expected
+
+
 def test_network_gradients():
     network = toxicity.ToxicityNetwork(1)
     network.weights = {k: v.astype(float) for k, v in network.weights.items()}
