@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not page text.
 RAW = frozenset("script style template noscript iframe object svg math textarea select".split())
+#: Elements whose content is plain characters up to their own end tag, so that a "<" in it starts no tag.
+PLAIN = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I)
+         for name in "script style iframe noscript textarea title".split()}
 #: Elements that stay within a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
                    "ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split())
@@ -85,11 +88,15 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
             blocks.append((">".join(n for n, _ in stack), "aside" if "aside" in roles else "main" if inside else "",
                            text))
 
-    for token in _TOKEN.finditer(page):
+    while token := _TOKEN.search(page, at):
         if not skip:
             parts.append(page[at:token.start()])
         at = token.end()
         name = (token[2] or "").lower()
+        if name in PLAIN and not token[1] and not token[3].endswith("/"):
+            end = PLAIN[name].search(page, at)
+            at = end.end() if end else len(page)
+            continue
         if skip:
             if token[1] and name == skip:
                 skip = ""

@@ -193,6 +193,12 @@ def test_main_text_leaves_page_furniture_out():
     assert pages.main_text("") == "" and pages.main_text("plain &lt;text") == "plain <text"
 
 
+def test_less_than_signs_in_scripts_end_no_text():
+    page = """<title>a <b</title><script>for(i=0;i<n;i++)f(i);</script><article><p>Kept</p></article>
+      <style>a<b</style><svg><style>x<y</style></svg><script>i<n</SCRIPT ><article>Too</article><script>i<n"""
+    assert pages.main_text(page) == "Kept\nToo"
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXTS)
     assert jaccard.link_texts(none, "id", "text").count() == 0
