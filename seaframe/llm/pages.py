@@ -10,6 +10,7 @@ menus, headers, footers, sidebars, notices, adverts, forms and comments.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -190,8 +191,8 @@ def align(wrapper: list[list], page: list[list]) -> list[list]:
 
 
 def _fixed_text(text: str) -> str:
-    """Template texts are short; a longer one is known by its start and length."""
-    return text if len(text) <= 80 else f"{text[:72]}~{len(text)}"
+    """Template texts are short; a longer one is known by a hash of the whole."""
+    return text if len(text) <= 80 else hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
 
 
 def infer_wrappers(df: DataFrame) -> DataFrame:

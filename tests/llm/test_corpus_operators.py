@@ -199,6 +199,13 @@ def test_less_than_signs_in_scripts_end_no_text():
     assert pages.main_text(page) == "Kept\nToo"
 
 
+def test_long_texts_that_differ_late_are_no_template(spark):
+    same = "The station reports the state of the sea at the end of every day of the year, and this is day"
+    rows = [(i, f"http://a.example/{i}", f"<body><p>{same} {i}</p></body>") for i in range(6)]
+    found = pages.extract_text(spark.createDataFrame(rows, "id long, url string, html string"), ["id"], "url", "html")
+    assert {r["id"]: r["text"] for r in found.collect()} == {i: f"{same} {i}" for i in range(6)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXTS)
     assert jaccard.link_texts(none, "id", "text").count() == 0
