@@ -138,18 +138,27 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
     return blocks
 
 
-def fold(items: list[tuple[str, str | None]], longest: int = 6) -> list[tuple[str, str | None]]:
-    """Blocks with every run of a repeated group of paths turned into one item, a group with slots."""
+#: Path of a block or of a repeated group, the texts in it that may be fixed, and whether pages can lack it.
+Item = tuple[str, frozenset[str], bool]
+
+
+def fold(items: list[Item], groups: frozenset[str] = frozenset(), longest: int = 6) -> list[Item]:
+    """Items with every run of a repeated group of paths turned into one item that holds all its texts.
+
+    A run of one path keeps that path, as a single block is such a run too. A group in ``groups`` is folded
+    even where it occurs once.
+    """
     out = list(items)
     for size in range(1, longest + 1):
-        i, folded = 0, []
+        i, folded, paths = 0, [], [x[0] for x in out]
         while i < len(out):
-            group = [p for p, _ in out[i:i + size]]
-            times = 1
-            while len(group) == size and [p for p, _ in out[i + times * size:i + (times + 1) * size]] == group:
+            group, times = paths[i:i + size], 1
+            while len(group) == size and paths[i + times * size:i + (times + 1) * size] == group:
                 times += 1
-            if times > 1:
-                folded.append((f"({' '.join(group)})+" if size > 1 or group[0][-1] != "+" else group[0], None))
+            name = group[0] if size == 1 else f"({' '.join(group)})+" if times > 1 or groups else ""
+            if times > 1 or name in groups:
+                run = out[i:i + times * size]
+                folded.append((name, frozenset().union(*(x[1] for x in run)), all(x[2] for x in run)))
                 i += times * size
             else:
                 folded.append(out[i])
@@ -158,45 +167,45 @@ def fold(items: list[tuple[str, str | None]], longest: int = 6) -> list[tuple[st
     return out
 
 
-def align(wrapper: list[list], page: list[list]) -> list[list]:
-    """The wrapper that also fits another page or wrapper; items are [path, text or None, optional].
+def align(wrapper: list[Item], page: list[Item]) -> list[Item]:
+    """The wrapper that also fits another page or wrapper.
 
-    Equal paths are matched in order, as many as possible. A differing text becomes a slot (None), and an
-    item without a partner becomes optional.
+    Equal paths are matched in order, as many as possible. Only texts that both have stay fixed, all else is
+    a slot, and an item without a partner becomes optional.
     """
     n, m = len(wrapper), len(page)
     best = [[0] * (m + 1) for _ in range(n + 1)]
+
+    def worth(i: int, j: int) -> int:
+        # A path with a common text is worth more, so that fixed texts meet each other.
+        return 2 + (not wrapper[i][1].isdisjoint(page[j][1])) if wrapper[i][0] == page[j][0] else 0
+
     for i in range(n - 1, -1, -1):
         for j in range(m - 1, -1, -1):
-            # A path with the same text is worth more, so that fixed texts meet each other.
-            same = 2 + (wrapper[i][1] == page[j][1]) if wrapper[i][0] == page[j][0] else -1
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], same + best[i + 1][j + 1] if same > 0 else 0)
+            same = worth(i, j) if wrapper[i][0] == page[j][0] else 0
+            best[i][j] = max(best[i + 1][j], best[i][j + 1], same + best[i + 1][j + 1] if same else 0)
     i = j = 0
     out = []
     while i < n or j < m:
-        if i < n and j < m and wrapper[i][0] == page[j][0]:
-            same = 2 + (wrapper[i][1] == page[j][1])
-            if best[i][j] == same + best[i + 1][j + 1]:
-                text = wrapper[i][1] if wrapper[i][1] == page[j][1] else None
-                out.append([wrapper[i][0], text, wrapper[i][2] or page[j][2]])
-                i, j = i + 1, j + 1
-                continue
-        if i < n and (j == m or best[i][j] == best[i + 1][j]):
-            out.append([wrapper[i][0], wrapper[i][1], True])
+        if i < n and j < m and (same := worth(i, j)) and best[i][j] == same + best[i + 1][j + 1]:
+            out.append((wrapper[i][0], wrapper[i][1] & page[j][1], wrapper[i][2] or page[j][2]))
+            i, j = i + 1, j + 1
+        elif i < n and (j == m or best[i][j] == best[i + 1][j]):
+            out.append((*wrapper[i][:2], True))
             i += 1
         else:
-            out.append([page[j][0], page[j][1], True])
+            out.append((*page[j][:2], True))
             j += 1
     return out
 
 
-def _fixed_text(text: str) -> str:
-    """Template texts are short; a longer one is known by a hash of the whole."""
-    return text if len(text) <= 80 else hashlib.blake2b(text.encode(), digest_size=16).hexdigest()
+def _placed(path: str, text: str) -> str:
+    """A text with its path. Template texts are short; a longer one is known by a hash of the whole."""
+    return f"{path} {text if len(text) <= 80 else hashlib.blake2b(text.encode(), digest_size=16).hexdigest()}"
 
 
 def infer_wrappers(df: DataFrame) -> DataFrame:
-    """``host``, ``template`` (texts that every page of the host repeats) and ``pages`` seen.
+    """``host``, ``wrapper`` (its items as JSON) and ``pages`` with text that it fits.
 
     Input: ``host`` and ``html``. Each task folds the pages it reads into one wrapper a host, so at most
     one wrapper a task and host is shuffled; those are aligned with each other in turn.
@@ -205,9 +214,10 @@ def infer_wrappers(df: DataFrame) -> DataFrame:
         wrappers: dict[str, list] = {}
         for batch in batches:
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-                blocks = [(path, _fixed_text(text)) for path, role, text in read_blocks(page.as_py() or "")
-                          if role != "aside"]
-                items = [[path, text, False] for path, text in fold(blocks)]
+                items = fold([(path, frozenset([_placed(path, text)]), False)
+                              for path, role, text in read_blocks(page.as_py() or "") if role != "aside"])
+                if not items:  # a page without text says nothing about the template
+                    continue
                 known = wrappers.get(host)
                 if known is None:
                     wrappers[host] = [items, 1]
@@ -222,46 +232,58 @@ def infer_wrappers(df: DataFrame) -> DataFrame:
         for batch in batches:
             for host, wrapper, pages in zip(*(c.to_pylist() for c in batch.columns)):
                 if host in wrappers:
-                    wrappers[host] = [_refine(wrappers[host][0], json.loads(wrapper)), wrappers[host][1] + pages]
+                    wrappers[host] = [_refine(wrappers[host][0], _items(wrapper)), wrappers[host][1] + pages]
                 else:
-                    wrappers[host] = [json.loads(wrapper), pages]
+                    wrappers[host] = [_items(wrapper), pages]
         yield _as_batch(wrappers)
 
     kind = "host string, wrapper string, pages long"
     return df.select("host", "html").mapInArrow(infer, kind).repartition("host").mapInArrow(merge, kind)
 
 
-def _refine(wrapper: list[list], items: list[list]) -> list[list]:
-    if [x[0] for x in wrapper] == [x[0] for x in items]:
-        return [[p, t if t == u else None, o or q] for (p, t, o), (_, u, q) in zip(wrapper, items)]
-    return align(wrapper, items)
+def _refine(wrapper: list[Item], items: list[Item]) -> list[Item]:
+    if [x[0] for x in wrapper] != [x[0] for x in items]:
+        # A group that one side repeats may occur once on the other.
+        groups = frozenset(x[0] for x in (*wrapper, *items) if x[0].endswith("+"))
+        if groups:
+            wrapper, items = fold(wrapper, groups), fold(items, groups)
+        if [x[0] for x in wrapper] != [x[0] for x in items]:
+            return align(wrapper, items)
+    return [(p, t & u, o or q) for (p, t, o), (_, u, q) in zip(wrapper, items)]
+
+
+def _items(wrapper: str) -> list[Item]:
+    return [(path, frozenset(texts), optional) for path, texts, optional in json.loads(wrapper)]
 
 
 def _as_batch(wrappers: dict[str, list]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(wrappers), pa.string()), pa.array([json.dumps(w) for w, _ in wrappers.values()], pa.string()),
+        [pa.array(list(wrappers), pa.string()),
+         pa.array([json.dumps([(p, sorted(t), o) for p, t, o in w]) for w, _ in wrappers.values()], pa.string()),
          pa.array([n for _, n in wrappers.values()], pa.int64())], ["host", "wrapper", "pages"])
 
 
-def main_text(page: str, template: frozenset[tuple[str, str]] = frozenset()) -> str:
-    """The page's main blocks, joined by line feeds.
+def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
+    """The texts that fill the template's slots in the page's main part, joined by line feeds.
 
-    ``template`` holds (path, text) of fixed texts. They are left out only where no article is marked, as
-    an article belongs to its page even if every page of a host repeats it.
+    The main part is what is marked as an article, or else all that is not marked as something else. Where
+    it has no slot, the host repeats one text on all pages, and that text is kept.
     """
     blocks = read_blocks(page)
-    if any(role == "main" for _, role, _ in blocks):
-        return "\n".join(text for _, role, text in blocks if role == "main")
-    return "\n".join(text for path, role, text in blocks if not role and (path, _fixed_text(text)) not in template)
+    part = "main" if any(role == "main" for _, role, _ in blocks) else ""
+    texts = [(path, text) for path, role, text in blocks if role == part]
+    slots = [x for x in texts if _placed(*x) not in template] if template else texts
+    return "\n".join(text for _, text in slots or texts)
 
 
-#: Pages of a host from which a text that they all share is taken for its template.
+#: Pages of a host from which a text that they all share is taken for its template. Fewer may be copies of
+#: one article, whose text would be lost.
 TEMPLATE_PAGES = 5
 
 
 @lru_cache(maxsize=1000)
-def _fixed_texts(template: str | None) -> frozenset[tuple[str, str]]:
-    return frozenset((path, text) for path, text in json.loads(template or "[]"))
+def _fixed_texts(template: str | None) -> frozenset[str]:
+    return frozenset(json.loads(template or "[]"))
 
 
 def extract_text(df: DataFrame, id_columns: list[str], url_column: str, html_column: str) -> DataFrame:
@@ -277,7 +299,7 @@ def extract_text(df: DataFrame, id_columns: list[str], url_column: str, html_col
         for batch in batches:
             hosts, texts = [], []
             for name, wrapper, count in zip(*(c.to_pylist() for c in batch.columns)):
-                found = [[p, t] for p, t, optional in json.loads(wrapper) if t is not None and not optional]
+                found = [text for _, texts, optional in json.loads(wrapper) if not optional for text in texts]
                 if found and count >= TEMPLATE_PAGES:
                     hosts.append(name)
                     texts.append(json.dumps(found))

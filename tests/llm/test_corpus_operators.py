@@ -206,6 +206,20 @@ def test_long_texts_that_differ_late_are_no_template(spark):
     assert {r["id"]: r["text"] for r in found.collect()} == {i: f"{same} {i}" for i in range(6)}
 
 
+def test_texts_on_every_page_of_a_host_are_template(spark):
+    body = {"a": "<div>We use cookies</div>{}", "b": "<article>{}<div>Read more</div></article>",
+            "c": "<div><h2>Offer</h2><p>Buy now</p></div>{}"}
+    part = {"a": "<div>text {}</div>", "b": "<div>text {}</div>", "c": "<div><h2>head {0}</h2><p>text {0}</p></div>"}
+    rows = [(f"{h}{i}", f"http://{h}.example/{i}", body[h].format("".join(part[h].format(f"{i}.{k}") for k in range(i % 3 + 1))))
+            for h in body for i in range(7)]
+    rows += [("a-", "http://a.example/", None)] + [(f"d{i}", f"http://d.example/{i}", "<p>One text") for i in range(6)]
+    found = pages.extract_text(spark.createDataFrame(rows, "id string, url string, html string"), ["id"], "url", "html")
+    lines = {h: ["head {0}", "text {0}"] if h == "c" else ["text {0}"] for h in body}
+    assert {r["id"]: r["text"] for r in found.collect()} == {
+        f"{h}{i}": "\n".join(x.format(f"{i}.{k}") for k in range(i % 3 + 1) for x in lines[h])
+        for h in body for i in range(7)} | {"a-": ""} | {f"d{i}": "One text" for i in range(6)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXTS)
     assert jaccard.link_texts(none, "id", "text").count() == 0
