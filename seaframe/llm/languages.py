@@ -3,7 +3,7 @@
 A text becomes a normalised TF-IDF vector of its letter trigrams. Each language is described by
 several centroids, found by clustering the vectors of labelled texts, because one language holds
 unlike kinds of text. A text takes the language of the centroid with the highest cosine, and is
-rejected when even that one is farther away than labelled texts of its language ever are.
+rejected when even that one is farther away than it is for nearly all labelled texts of like size.
 """
 
 from __future__ import annotations
@@ -24,10 +24,12 @@ UNKNOWN = "und"
 #: Labelled texts per language that a model is fitted on.
 TEXTS_PER_LANGUAGE = 600
 CENTROIDS = 4
-#: A text is rejected below this share of the lowest cosine among its language's fitted texts.
-REJECT_BELOW = 0.3
-#: Texts with fewer trigrams are never rejected, as their distance says little about their language.
-REJECT_FROM_TRIGRAMS = 100
+#: A text is compared with this many labelled texts that have about as many different trigrams. Short and
+#: repetitive texts have few, and a low cosine even in their own language.
+PEERS = 100
+#: It is rejected when its cosine is below this share of this quantile of theirs.
+REJECT_QUANTILE = 0.01
+REJECT_BELOW = 0.9
 
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
 _ANY_LETTER = regex.compile(r"\p{L}")
@@ -54,13 +56,14 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Centroids with their language, the weight of each trigram, and the lowest accepted cosine."""
+    """Centroids with their language, the weight of each trigram, and the lowest accepted cosine by size."""
 
     languages: list[str]
     weights: np.ndarray
     centroids: np.ndarray
     owner: np.ndarray
-    accept: np.ndarray
+    sizes: np.ndarray  # different trigrams of each labelled text, in order
+    accept: np.ndarray  # one for every PEERS neighbours among them
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         return _unit(np.log1p(counts.astype(np.float32)) * self.weights)
@@ -71,6 +74,11 @@ class LanguageModel:
         best = cosines.argmax(axis=1)
         return self.owner[best], cosines[np.arange(len(best)), best]
 
+    def far(self, counts: np.ndarray, cosine: np.ndarray) -> np.ndarray:
+        """Whether each row is farther from its centroid than labelled texts of its size are."""
+        rank = np.searchsorted(self.sizes, (counts > 0).sum(axis=1))
+        return cosine < self.accept[np.clip(rank - PEERS // 2, 0, len(self.accept) - 1)]
+
 
 def fit_languages(counts: np.ndarray, labels: list[str], centroids: int = CENTROIDS) -> LanguageModel:
     """Spherical k-means within each language, from a fixed start."""
@@ -78,7 +86,7 @@ def fit_languages(counts: np.ndarray, labels: list[str], centroids: int = CENTRO
     seen = (counts > 0).sum(axis=0)
     weights = np.log((1 + len(counts)) / (1 + seen)).astype(np.float32) + 0.1
     model = LanguageModel(languages, weights, np.zeros((1, BUCKETS), np.float32), np.zeros(1, int),
-                          np.zeros(len(languages)))
+                          np.zeros(0, int), np.zeros(1))
     vectors = model.vectors(counts)
     found, owner = [], []
     for number, language in enumerate(languages):
@@ -88,11 +96,14 @@ def fit_languages(counts: np.ndarray, labels: list[str], centroids: int = CENTRO
             nearest = (own @ means.T).argmax(axis=1)
             means = _unit(np.stack([own[nearest == k].sum(axis=0) if (nearest == k).any() else means[k]
                                     for k in range(len(means))]))
-        model.accept[number] = REJECT_BELOW * (own @ means.T).max(axis=1).min()
         found.append(means)
         owner += [number] * len(means)
     if languages:
         model.centroids, model.owner = np.concatenate(found), np.array(owner)
+        sizes = (counts > 0).sum(axis=1)
+        order = np.argsort(sizes, kind="stable")
+        peers = np.lib.stride_tricks.sliding_window_view(model.nearest(counts)[1][order], min(PEERS, len(order)))
+        model.sizes, model.accept = sizes[order], REJECT_BELOW * np.quantile(peers, REJECT_QUANTILE, axis=1)
     return model
 
 
@@ -137,8 +148,7 @@ def identify_languages(df: DataFrame, id_columns: list[str], text_column: str,
             letters = np.array([bool(_ANY_LETTER.search(t.decode())) for t in data]) & bool(model.languages)
             language = np.where(letters, language, len(names) - 1)
             cosine = np.where(letters, np.clip(cosine, 0, 1), 0).astype(float)
-            far = cosine < np.append(model.accept, 0)[language]
-            rejected = ~letters | (far & (counts.sum(axis=1) >= REJECT_FROM_TRIGRAMS))
+            rejected = ~letters | model.far(counts, cosine)
             columns = [batch.column(i) for i in range(len(id_columns))]
             yield pa.RecordBatch.from_arrays(
                 [*columns, pa.array(names[language], pa.string()), pa.array(cosine), pa.array(rejected)],

@@ -177,6 +177,16 @@ def test_held_out_languages(spark, data_root):
     assert right > 0.98
 
 
+def test_language_left_out_is_rejected_and_clean_texts_are_not(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and n_chars > 0")
+    held = languages.held_out(4, 2)
+    model = languages.train_languages(docs.where(~held & (F.col("lang") != "es")), "doc_id", "text", "lang")
+    found = languages.identify_languages(docs.where(held | (F.col("lang") == "es")), ["doc_id", "lang"], "text", model)
+    rejected = {r[0]: r[1] for r in found.groupBy(F.col("lang") == "es").agg(
+        F.avg(F.col("rejected").cast("int"))).collect()}
+    assert rejected[True] > 0.95 and rejected[False] < 0.03
+
+
 def test_quality_agrees_with_labels(spark, data_root):
     found = quality.document_quality(spark, f"{data_root}/sf0.01")
     labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet").withColumnRenamed("quality", "label")
