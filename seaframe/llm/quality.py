@@ -8,6 +8,7 @@ has an opinion on.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,16 +41,14 @@ def measures(text: bytes) -> list[float]:
         return [float("nan")] * len(HEURISTICS)
     letters = len(text) - len(text.translate(None, _LETTERS))
     lines = [x for x in text.split(b"\n") if x]
-    distinct = set(words)
-    # The commonest word is looked for among a few words spread over the whole text.
-    common = max(words.count(w) for w in set(words[::max(1, len(words) // 8)]))
+    distinct = Counter(words)
     few = len(words) < 20
     return [
         (len(text) - len(text.translate(None, _SYMBOLS))) / len(words),
         (len(text) - len(text.translate(None, _UPPER))) / max(1, letters),
         float("nan") if few else 1 - len(distinct) / len(words),
         float("nan") if few else 1 - len(set(zip(words, words[1:]))) / (len(words) - 1),
-        float("nan") if few else common / len(words),
+        float("nan") if few else max(distinct.values()) / len(words),
         float("nan") if len(lines) < 3 else 1 - len(set(lines)) / len(lines),
         text.count(b"|") / len(words), 1 - letters / max(1, len(text) - text.count(b" ")),
     ]

@@ -194,6 +194,11 @@ def test_quality_agrees_with_labels(spark, data_root):
     assert right.first()[0] > 0.95
 
 
+def test_commonest_word_is_found_anywhere():
+    words = [f"w{i}" if i % 3 != 1 else "same" for i in range(24)]
+    assert quality.measures(" ".join(words).encode())[4] == 8 / 24
+
+
 def test_main_text_leaves_page_furniture_out():
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a>Home</a></nav>
       <div class="cookie-notice">We use</div><article><header><h1>Title &amp; more</h1></header><p>One <b>bold</b>
