@@ -49,9 +49,11 @@ class Words:
     data: np.ndarray
 
 
-def split_words(texts: list[bytes], separator: np.ndarray = SPACE) -> Words:
-    """Words of every text, with A-Z lower-cased."""
-    joined = (b" ".join(texts) + b" ").lower()
+def split_words(texts: list[bytes], separator: np.ndarray = SPACE, lower: bool = True) -> Words:
+    """Words of every text, with A-Z lower-cased unless ``lower`` is off."""
+    joined = b" ".join(texts) + b" "
+    if lower:
+        joined = joined.lower()
     data = np.frombuffer(joined, np.uint8)
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     firsts = np.concatenate([[0], np.cumsum(lengths + 1)])
