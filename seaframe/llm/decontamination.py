@@ -20,8 +20,6 @@ from seaframe.llm.tasks import text_chunks
 from seaframe.llm.words import NOT_ALNUM, shingles, split_words
 
 SHINGLE = 5
-#: Items of fewer words are too short to tell a copy from chance.
-SHORTEST = 7
 SIMILARITY = 0.8
 #: Benchmark items held in memory at once; a larger benchmark is searched block by block.
 ITEMS_AT_ONCE = 20_000
@@ -60,7 +58,7 @@ class Benchmark:
         self.weights, self.rare = _weights(len(ids), seen), _weights(len(ids), np.ones(1))[0]
         self.total = [int(self.weight(own).sum()) for own in self.sets]
         keys, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-        for i in np.flatnonzero(np.diff(words.bounds) >= SHORTEST):
+        for i in np.flatnonzero(np.diff(words.bounds)):
             weights = self.weight(self.sets[i])
             order = np.argsort(-weights, kind="stable")
             enough = np.searchsorted(np.cumsum(weights[order]), (1 - SIMILARITY) * self.total[i] + 1, "right") + 1
@@ -123,9 +121,9 @@ def find_passages(df: DataFrame, id_column: str, text_column: str, items: DataFr
                   item_text: str) -> DataFrame:
     """One row per text and benchmark item found in it: ids, first word and similarity.
 
-    Words are runs of letters and digits without regard to case. Items of fewer than 7 words are too
-    short to tell a copy from chance and are never found; neither are null or empty ones. An item that is
-    stored twice is found twice.
+    Words are runs of letters and digits without regard to case. Items of five or six words are found where
+    they stand word for word, shorter ones only as a text of their own; null and empty ones are never found.
+    An item that is stored twice is found twice.
     """
     kinds = [df.schema[id_column].dataType.simpleString(), items.schema[item_id].dataType.simpleString()]
     schema = f"`{id_column}` {kinds[0]}, `{item_id}` {kinds[1]}, first_word long, similarity double"

@@ -130,10 +130,17 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _word(self, word: str) -> list[int]:
-        """Ids of a word of letters, which the tokenizer passes to its model as one piece."""
+    def _word(self, word: str) -> list[int] | None:
+        """Ids of a word of letters, which the tokenizer passes to its model as one piece.
+
+        None if its normal form is not all letters, as the tokenizer may cut it apart. Some letters turn into
+        a letter and a mark.
+        """
         if not word.isascii():
-            word = self.tokenizer.normalizer.normalize_str(word).encode().decode("latin-1").translate(self.letters)
+            word = self.tokenizer.normalizer.normalize_str(word)
+            if not word.isalpha():
+                return None
+            word = word.encode().decode("latin-1").translate(self.letters)
         return [t.id for t in self.tokenizer.model.tokenize(word)]
 
     def _mark(self, mark: str) -> list[int]:
@@ -151,8 +158,9 @@ class WordEncoder:
         for word in words:
             text = word.decode()
             core = text.rstrip(punctuation)
-            if core.isalpha():
-                found.append(self._word(core) + self._mark(text[len(core):]))
+            ids = self._word(core) if core.isalpha() else None
+            if ids is not None:
+                found.append(ids + self._mark(text[len(core):]))
             else:
                 mixed.append((len(found), text))
                 found.append([])
