@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Series a stored payload must hold, per prediction type.
@@ -71,8 +71,8 @@ def unexpired(cache: DataFrame, now: datetime) -> DataFrame:
     return cache.where(F.col("expires_at").isNull() | (F.col("expires_at") > ts))
 
 
-def payload_problems(cache: DataFrame) -> DataFrame:
-    """Rows whose payload is missing, not one JSON object, or lacks an array its type needs."""
+def payload_problem() -> Column:
+    """What is wrong with a stored prediction's payload: missing, not one JSON object, or an array lacking."""
     text = F.col("prediction_data")
     parsed = F.try_parse_json(text)
     # In brackets, text behind the object is either no JSON or a second element.
@@ -89,7 +89,12 @@ def payload_problems(cache: DataFrame) -> DataFrame:
         for n in names:
             need = need & has_array(n)
         lacks = lacks | ((F.col("prediction_type") == kind) & ~need)
-    problem = (F.when(text.isNull(), F.lit("missing"))
-               .when(~is_object, F.lit("invalid json"))
-               .when(lacks, F.lit("missing series")))
+    return (F.when(text.isNull(), F.lit("missing"))
+            .when(~is_object, F.lit("invalid json"))
+            .when(lacks, F.lit("missing series")))
+
+
+def payload_problems(cache: DataFrame) -> DataFrame:
+    """Rows whose payload is missing, not one JSON object, or lacks an array its type needs."""
+    problem = payload_problem()
     return cache.select("id", "prediction_type", problem.alias("problem")).where(F.col("problem").isNotNull())

@@ -36,17 +36,15 @@ class ParsedUploads:
 
 
 def parse_uploads(lines: DataFrame, checkpointed: bool = True) -> ParsedUploads:
-    """Split, parse and validate the uploads. With ``checkpointed`` the parsed lines, typed rows and
-    file status are checkpointed once, so the reports and appends that follow reuse them instead
-    of parsing again, and a lost executor does not send the job back to the raw lines."""
+    """Split, parse and validate the uploads. With ``checkpointed`` the typed rows and the file status are saved
+    once, so the appends that follow reuse them instead of parsing again, and a lost executor does not
+    send the job back to the raw lines. Reports that read the result once do without."""
     headers, data = up.split_files(lines)
     return parse_files(headers, data, checkpointed)
 
 
 def parse_files(headers: DataFrame, data: DataFrame, checkpointed: bool = True) -> ParsedUploads:
     """Typed rows and file status from file headers and data lines with their cells."""
-    if checkpointed:
-        headers, data = materialize(headers), materialize(data)
     fl = up.float_rows(headers, data)
     rd = up.reading_rows(headers, data)
     if checkpointed:
@@ -110,8 +108,8 @@ def _store(spark: SparkSession, root: str) -> OceanStore:
     return OceanStore(spark, new_work_dir(spark, "ocean-store"), base=root)
 
 
-def _parsed(spark: SparkSession, root: str) -> ParsedUploads:
-    return parse_uploads(read_table(spark, root, "upload_lines"))
+def _parsed(spark: SparkSession, root: str, checkpointed: bool = True) -> ParsedUploads:
+    return parse_uploads(read_table(spark, root, "upload_lines"), checkpointed)
 
 
 def import_float_files(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
@@ -128,18 +126,17 @@ def import_reading_files(spark: SparkSession, root: str) -> DataFrame:
 
 def import_file_report(spark: SparkSession, root: str) -> DataFrame:
     """Per received file: kind, data lines, rows landed, accepted and the reason."""
-    return _parsed(spark, root).status.drop("null_rows")
+    return _parsed(spark, root, checkpointed=False).status.drop("null_rows")
 
 
 def import_all_uploads(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
     """Import floats files, then reading files; per kind, files received and accepted, rows landed."""
     p = _parsed(spark, root)
     store = _store(spark, root)
-    status = materialize(p.status)
     append_floats(store, p, now)
     append_readings(store, p)
     kinds = spark.createDataFrame([(k,) for k in KINDS], "kind string")
-    per_kind = status.groupBy("kind").agg(
+    per_kind = p.status.groupBy("kind").agg(
         F.count(F.lit(1)).alias("files_received"), F.count_if("accepted").alias("files_accepted"),
         F.sum("rows_kept").alias("rows_appended"))
     out = kinds.join(per_kind, "kind", "left")
@@ -150,9 +147,25 @@ def import_all_uploads(spark: SparkSession, root: str, now: datetime | None = No
         (F.coalesce("files_accepted", F.lit(0)) == F.coalesce("files_received", F.lit(0))).alias("ok"))
 
 
+def import_upload_folder(spark: SparkSession, root: str, now: datetime | None = None) -> DataFrame:
+    """Import every received file, held whole, into its table; returns the landed rows by file record.
+
+    Each file lands whole or not at all, whatever happens to the others. Fixes get the region of their position.
+    """
+    files = read_table(spark, root, "upload_files").withColumn("file_name", F.col("file_id").cast("string"))
+    p = parse_files(*up.split_contents(files))
+    store = _store(spark, root)
+    fixes, rows = append_floats(store, p, now, tag_regions=True), append_readings(store, p)
+    shared = [F.col("file_name").cast("bigint").alias("file_id"), F.col("line_no").alias("record_no")]
+    landed = fixes.select(*shared, F.lit("floats").alias("kind"), "float_id", "measurement_date", "latitude",
+                          "longitude", "ocean_region").unionByName(
+        rows.select(*shared, "kind", "float_id", "measurement_date", "depth_meters", "value"), allowMissingColumns=True)
+    return landed
+
+
 def required_field_violations(spark: SparkSession, root: str) -> DataFrame:
     """Per reading file with the required header columns: NULLs left in depth_meters and value."""
-    p = _parsed(spark, root)
+    p = _parsed(spark, root, checkpointed=False)
     files = (up.column_ok(p.headers).where("_header_ok")
              .join(p.headers.select(*up.FILE_KEY, "kind"), list(up.FILE_KEY))
              .where(F.col("kind").isin(*READING_KINDS)))
@@ -203,17 +216,18 @@ def upsert_float_fixes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_csv(spark: SparkSession, store: OceanStore, path: str, kind: str,
-               now: datetime | None = None, tag_regions: bool = False) -> DataFrame:
+               now: datetime | None = None, tag_regions: bool = False, multi_line: bool = False) -> DataFrame:
     """Import CSV files at ``path`` as one file of ``kind`` into ``store``; returns its report row.
 
     The file lands whole or not at all: floats rows are cleaned row by row, and a reading file with
     a NULL depth or value after cleaning lands nothing. An unsupported kind raises ``ValueError``.
-    ``tag_regions`` sets the region of imported fixes from their positions.
+    ``tag_regions`` sets the region of imported fixes from their positions. ``multi_line`` accepts line
+    breaks inside quoted cells; each file is then read by one task.
     """
     from seaframe.sources.csvfiles import read_csv_upload
 
     received = _now(now)
-    headers, data = read_csv_upload(spark, path, kind, received)
+    headers, data = read_csv_upload(spark, path, kind, received, multi_line)
     p = parse_files(headers, data)
     if kind == "floats":
         append_floats(store, p, received, tag_regions)
@@ -223,15 +237,18 @@ def import_csv(spark: SparkSession, store: OceanStore, path: str, kind: str,
 
 
 def import_all_csv(spark: SparkSession, store: OceanStore, paths: dict[str, str],
-                   now: datetime | None = None) -> DataFrame:
-    """Import one path per kind, floats first; a missing path is skipped. One report row per kind."""
+                   now: datetime | None = None, tag_regions: bool = False, multi_line: bool = False) -> DataFrame:
+    """Import one path per kind, floats first; a missing path is skipped. One report row per kind.
+
+    ``tag_regions`` and ``multi_line`` hold for every path, as in ``import_csv``.
+    """
     from seaframe.sources.tables import path_exists
 
     reports = []
     for kind in KINDS:
         path = paths.get(kind)
         if path and path_exists(spark, path):
-            reports.append(import_csv(spark, store, path, kind, now).select(
+            reports.append(import_csv(spark, store, path, kind, now, tag_regions, multi_line).select(
                 "kind", "rows_kept", "accepted"))
     if not reports:
         return spark.createDataFrame([], "kind string, rows_kept bigint, accepted boolean")

@@ -63,6 +63,20 @@ EMBEDDINGS = _struct(
     ("vec_id", _L), ("embedding", T.ArrayType(T.FloatType(), True)), ("label", T.IntegerType()),
 )
 
+UPLOAD_FILES = _struct(
+    ("file_id", _L), ("file_name", _S), ("kind", _S), ("received_at", _TS), ("content", _S),
+)
+
+FLOAT_NOTES = _struct(
+    ("note_id", _L), ("float_id", _S), ("summary", _S), ("embedding", T.ArrayType(T.FloatType(), True)),
+)
+
+CHAT_QUESTIONS = _struct(
+    ("question_id", _L), ("question", _S), ("embedding", T.ArrayType(T.FloatType(), True)), ("kind", _S),
+    ("lat_min", _D), ("lat_max", _D), ("lon_min", _D), ("lon_max", _D),
+    ("date_from", T.DateType()), ("date_to", T.DateType()),
+)
+
 # The five stored tables of the data layer.
 STORED_TABLES: dict[str, T.StructType] = {
     "argo_floats": ARGO_FLOATS,
@@ -80,6 +94,9 @@ ALL_TABLES: dict[str, T.StructType] = {
     "region_boxes": REGION_BOXES,
     "search_points": SEARCH_POINTS,
     "embeddings": EMBEDDINGS,
+    "upload_files": UPLOAD_FILES,
+    "float_notes": FLOAT_NOTES,
+    "chat_questions": CHAT_QUESTIONS,
 }
 
 # Reading kinds: table, value column and the table's extra value column.

@@ -19,7 +19,7 @@ def read_csv_upload(spark: SparkSession, path: str, kind: str,
     """(headers, data) in the shape the upload rules take, for CSV files at ``path``.
 
     Every row gets a unique ``line_no`` above 1 (``monotonically_increasing_id``); callers that
-    derive ids from it checkpoint ``data`` first so that the numbers are fixed. ``multi_line`` accepts
+    derive ids from it save the typed rows first so that the numbers are fixed. ``multi_line`` accepts
     line breaks inside quoted cells; each file is then read by one task.
     """
     if kind not in SUPPORTED_KINDS:

@@ -15,8 +15,12 @@ from seaframe.functions.parse import null_token, parse_double, parse_integral, p
 from seaframe.schemas import READING_KINDS
 
 FILE_KEY = ("file_name", "received_at")
-# One cell behind a comma: quoted, with doubled quotes inside, or plain.
-CELL_PATTERN = ',("(?:[^"]|"")*"|[^,]*)'
+# One cell behind a comma: quoted, with doubled quotes inside, or plain. Possessive, as long cells would else
+# overflow the stack.
+CELL_PATTERN = ',("(?:[^"]++|"")*+"|[^,]*)'
+# One record of a whole file. A quoted cell may hold line breaks; a quote inside a plain cell is text.
+_FILE_CELL = r'(?:"(?:[^"]++|"")*+"[^,\r\n]*+|(?!")[^,\r\n]*+)'
+_RECORD, _LINE_END = f"{_FILE_CELL}(?:,{_FILE_CELL})*+", r"(?:\r\n|\n|\r)"
 
 FLOAT_REQUIRED = ("float_id", "latitude", "longitude", "measurement_date")
 FLOAT_OPTIONAL = ("platform_number", "cycle_number", "ocean_region", "status")
@@ -49,6 +53,25 @@ def split_files(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return headers, data
 
 
+def split_contents(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(headers, data) like ``split_files``, for files held whole in ``content``, one per row.
+
+    ``file_name`` must name each row. Records end at line breaks outside quotes, so one may span lines, and
+    ``line_no`` numbers the non-empty records after the header from 1. A file that ends inside an open quote has no
+    columns, so it is rejected.
+    """
+    text = F.regexp_replace("content", "^\ufeff", "")
+    whole = text.rlike(rf"\A(?:{_RECORD}{_LINE_END})*+{_RECORD}\z")
+    records = F.regexp_extract_all(text, F.lit(rf"({_RECORD})(?:{_LINE_END}|\z)"), F.lit(1))
+    split = files.select(*FILE_KEY, "kind", F.when(whole, records).alias("records"))
+    headers = split.select(*FILE_KEY, "kind", F.coalesce(
+        cells(F.get("records", F.lit(0))), F.array().cast("array<string>")).alias("names"))
+    filled = F.filter(F.slice("records", 2, F.size("records")), lambda r: r != "")
+    data = split.where("records is not null").select(*FILE_KEY, "kind", F.posexplode(filled).alias("at", "line"))
+    return headers, data.select(*FILE_KEY, "kind", (F.col("at") + 1).cast("bigint").alias("line_no"), "line",
+                                cells(F.col("line")).alias("cells"))
+
+
 def column_positions(headers: DataFrame, names: tuple[str, ...]) -> DataFrame:
     """Per file, the 1-based position of each named column in its header (0 when absent)."""
     return headers.select(*FILE_KEY, "kind", *[

@@ -9,7 +9,8 @@ from datetime import date, datetime
 import duckdb
 
 TABLES = ("argo_floats", "temperature_data", "salinity_data", "oxygen_data", "prediction_cache",
-          "prediction_requests", "upload_lines", "region_boxes", "search_points", "embeddings")
+          "prediction_requests", "upload_lines", "region_boxes", "search_points", "embeddings",
+          "float_notes", "chat_questions")
 
 
 def data_dir(scale: str) -> str:

@@ -63,8 +63,7 @@ def _date(s):
     return None
 
 
-def brute_force(folder):
-    table = pq.read_table(f"{folder}/upload_lines.parquet").to_pylist()
+def brute_force(table):
     files = defaultdict(dict)
     for r in table:
         files[(r["file_name"], r["received_at"])][r["line_no"]] = r
@@ -120,7 +119,7 @@ def brute_force(folder):
 @pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01", "sf0.1"])
 def test_import_equals_brute_force(spark, scale):
     folder = data_dir(scale)
-    want_f, want_r, want_report = brute_force(folder)
+    want_f, want_r, want_report = brute_force(pq.read_table(f"{folder}/upload_lines.parquet").to_pylist())
     p = parse_uploads(read_table(spark, folder, "upload_lines"))
     got_report = {(r.file_name, r.received_at): r.reason for r in p.status.collect()}
     assert got_report == want_report
@@ -181,7 +180,7 @@ def test_violations_and_kind_totals_equal_brute_force(spark, scale):
     got = {(r.file_name, r.received_at, r.column_name): r.null_count
            for r in required_field_violations(spark, folder).collect()}
     assert got == brute_force_nulls(folder)
-    want_f, want_r, report = brute_force(folder)
+    want_f, want_r, report = brute_force(pq.read_table(f"{folder}/upload_lines.parquet").to_pylist())
     totals = {r.kind: r for r in import_all_uploads(spark, folder).collect()}
     assert set(totals) == {"floats", "temperature", "salinity", "oxygen"}
     assert totals["floats"].rows_appended == len(want_f)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from seaframe.plans import explore, predictions, reads, streams, views
+from seaframe.plans import explore, maintenance, predictions, reads, research, streams, views
 from tests.sql_check import assert_same, data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -41,6 +41,11 @@ CASES = [
     (explore.cycle_gaps, explore.CYCLE_GAPS_SQL),
     (explore.mixed_layer_depth, explore.MIXED_LAYER_DEPTH_SQL),
     (explore.profile_density, explore.PROFILE_DENSITY_SQL),
+    (research.ocean_heat_content, research.OCEAN_HEAT_CONTENT_SQL),
+    (research.salinity_sensor_check, research.SALINITY_SENSOR_CHECK_SQL),
+    (research.score_stored_predictions, research.SCORE_STORED_PREDICTIONS_SQL),
+    (research.answer_chat_questions, research.ANSWER_CHAT_QUESTIONS_SQL),
+    (maintenance.quality_control_readings, maintenance.QUALITY_CONTROL_SQL),
     (predictions.prediction_request_validation, predictions.PREDICTION_REQUEST_VALIDATION_SQL),
     (predictions.forecast_dates, predictions.FORECAST_DATES_SQL),
     (predictions.forecast_trajectory, predictions.FORECAST_TRAJECTORY_SQL),
