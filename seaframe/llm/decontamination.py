@@ -13,10 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaframe.llm.tasks import text_chunks
+from seaframe.llm.tasks import staged, text_chunks
 from seaframe.llm.words import NOT_ALNUM, shingles, split_words
 
 SHINGLE = 5
@@ -48,14 +49,20 @@ def _distinct_sums(previous: np.ndarray, weights: np.ndarray, count: int) -> np.
 class Benchmark:
     """Items with their shingles, the shingles' weights, and an index of each item's rarest ones."""
 
-    def __init__(self, ids: list, texts: list[bytes]):
+    def __init__(self, ids: list, texts: list[bytes], total: int | None = None, seen_in: dict[int, int] | None = None):
+        """Without ``total``, these are all items. Else it is the size of the whole benchmark, and ``seen_in`` says
+        how many of its items hold a shingle, for those that several do."""
         self.ids = ids
         words = split_words(texts, NOT_ALNUM)
         hashes, bounds = shingles(words, SHINGLE)
         self.count = np.diff(bounds)
         self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         self.shingles, seen = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]), return_counts=True)
-        self.weights, self.rare = _weights(len(ids), seen), _weights(len(ids), np.ones(1))[0]
+        if total is None:
+            total = len(ids)
+        else:
+            seen = np.array([seen_in.get(s, 1) for s in self.shingles.astype(np.int64).tolist()])
+        self.weights, self.rare = _weights(total, seen), _weights(total, np.ones(1))[0]
         self.total = [int(self.weight(own).sum()) for own in self.sets]
         keys, owner = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
         for i in np.flatnonzero(np.diff(words.bounds)):
@@ -128,18 +135,36 @@ def find_passages(df: DataFrame, id_column: str, text_column: str, items: DataFr
     kinds = [df.schema[id_column].dataType.simpleString(), items.schema[item_id].dataType.simpleString()]
     schema = f"`{id_column}` {kinds[0]}, `{item_id}` {kinds[1]}, first_word long, similarity double"
     known = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text")).where("text is not null")
-    blocks = max(1, -(-known.count() // ITEMS_AT_ONCE))
+    total = known.count()
+    blocks = max(1, -(-total // ITEMS_AT_ONCE))
+    own = known.select(F.pmod(F.xxhash64("text"), F.lit(blocks)).alias("block"), "text").mapInArrow(
+        _item_shingles, "block long, shingle long")
+    # Weights come from the whole benchmark, so a find doesn't depend on the block that its item is in.
+    several = own.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    seen = staged(own.distinct().join(several, "shingle"), "shingles")
     out = None
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        found = _search(df.select(id_column, text_column), rows, schema)
+        seen_in = {r["shingle"]: r["n"] for r in seen.where(F.col("block") == block).collect()}
+        lowered = pc.utf8_lower(pa.array([r["text"] for r in rows], pa.string())).to_pylist()
+        benchmark = Benchmark([r["id"] for r in rows], [text.encode() for text in lowered], total, seen_in)
+        found = _search(df.select(id_column, text_column), benchmark, schema)
         out = found if out is None else out.unionByName(found)
     return out
 
 
-def _search(df: DataFrame, rows: list, schema: str) -> DataFrame:
-    benchmark = df.sparkSession.sparkContext.broadcast(
-        Benchmark([r["id"] for r in rows], [r["text"].lower().encode() for r in rows]))
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each item's distinct shingles with the item's block."""
+    for batch, texts in text_chunks(batches, lower=True):
+        hashes, bounds = shingles(split_words(texts, NOT_ALNUM), SHINGLE)
+        sets = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        block = np.repeat(batch.column(0).to_numpy(), [len(s) for s in sets])
+        found = np.concatenate([*sets, np.empty(0, np.uint64)]).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(block), pa.array(found)], ["block", "shingle"])
+
+
+def _search(df: DataFrame, benchmark: Benchmark, schema: str) -> DataFrame:
+    benchmark = df.sparkSession.sparkContext.broadcast(benchmark)
     names, text = [f.split()[0].strip("`") for f in schema.split(", ")], df.columns[1]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,16 +21,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seaframe.llm.tasks import staged
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not page text.
-RAW = frozenset("script style template noscript iframe object svg math textarea select".split())
+RAW = frozenset("script style template noscript iframe object svg annotation textarea select".split())
 #: Elements whose content is plain characters up to their own end tag, so that a "<" in it starts no tag.
 PLAIN = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*(?:>|\Z)", re.I)
          for name in "script style iframe noscript textarea title".split()}
 #: Elements that stay within a line of text; all others end a block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q "
-                   "ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr".split())
+                   "ruby rb rt rp s samp small span strike strong sub sup time tt u var wbr "
+                   "math semantics mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext "
+                   "munder munderover".split())
 #: Elements that hold no main text.
 ASIDE = frozenset("head title nav footer aside form button dialog menu".split())
 #: Words of a class, id or role that mark such parts in elements of any name.
@@ -38,6 +42,10 @@ ASIDE_WORDS = frozenset("ad ads adv advert adverts advertisement advertising ban
                         "comments consent cookie cookies disqus footer menu modal nav navbar navigation newsletter "
                         "notice popup promo related replies respond share sharing sidebar skip social sponsor "
                         "sponsored subscribe toolbar widget complementary contentinfo search dialog alert".split())
+#: Words that say no more about such a part than how it looks.
+PLAIN_WORDS = frozenset("area articles bar block box button buttons container content form icons inner item items "
+                        "label links list outer panel posts section slot stories text thread title unit wrap "
+                        "wrapper".split())
 #: Elements, and words of a class, id or role, that mark the main text.
 MAIN = frozenset(("article", "main"))
 
@@ -46,14 +54,18 @@ _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:
 _NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _WORD = re.compile(r"[a-z]+")
+_HEADING = re.compile(r">h[1-6]$")
 #: Elements that a new block of the given kind closes when their end tag was left out.
 _CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
 
 
 @lru_cache(maxsize=10_000)
-def _role(name: str, attributes: str) -> str:
-    """"aside", "main" or "" for a start tag."""
+def _role(name: str, attributes: str, inside: bool = False) -> str:
+    """"aside", "main" or "" for a start tag, which may stand ``inside`` the main text.
+
+    There, a name that also says something else, like "related-work", is part of the text.
+    """
     if name in ASIDE or _HIDDEN.search(attributes):
         return "aside"
     if name in MAIN:
@@ -62,12 +74,20 @@ def _role(name: str, attributes: str) -> str:
         return "aside" if words & {"comment", "comments", "reply"} else "main"
     if name in ("body", "html"):
         return ""
+    if inside:
+        names = [set(_WORD.findall(x)) for x in " ".join(_names(attributes)).split()]
+        return "aside" if any(x & ASIDE_WORDS and x <= ASIDE_WORDS | PLAIN_WORDS for x in names) else ""
     words = _marked(attributes)
     return "aside" if words & ASIDE_WORDS else "main" if words & MAIN else ""
 
 
+def _names(attributes: str) -> list[str]:
+    """The class, id and role of an element."""
+    return [(m[1] or m[2] or m[3] or "").lower() for m in _NAMES.finditer(attributes)]
+
+
 def _marked(attributes: str) -> set[str]:
-    return {w for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
+    return {w for names in _names(attributes) for w in _WORD.findall(names)}
 
 
 def read_blocks(page: str) -> list[tuple[str, str, str]]:
@@ -106,7 +126,8 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
             if token[0].startswith("<![CDATA["):
                 parts.append(html.escape(token[0][9:].removesuffix("]]>")))
             continue
-        if name in INLINE and not _role(name, token[3]):
+        inside = any(role == "main" for _, role in stack)
+        if name in INLINE and not _role(name, token[3], inside):
             if name == "br":
                 parts.append(" ")
             continue
@@ -131,7 +152,7 @@ def read_blocks(page: str) -> list[tuple[str, str, str]]:
             stack.pop()
         if name == "body":
             stack = [x for x in stack if x[0] == "html"]
-        stack.append((name, _role(name, token[3])))
+        stack.append((name, _role(name, token[3], inside)))
     if not skip:
         parts.append(page[at:])
     close_block()
@@ -267,13 +288,18 @@ def main_text(page: str, template: frozenset[str] = frozenset()) -> str:
     """The texts that fill the template's slots in the page's main part, joined by line feeds.
 
     The main part is what is marked as an article, or else all that is not marked as something else. Where
-    it has no slot, the host repeats one text on all pages, and that text is kept.
+    it has no slot, the host repeats one text on all pages, and that text is kept. So is a heading that all
+    pages share, like "Summary", in front of a slot.
     """
     blocks = read_blocks(page)
     part = "main" if any(role == "main" for _, role, _ in blocks) else ""
     texts = [(path, text) for path, role, text in blocks if role == part]
-    slots = [x for x in texts if _placed(*x) not in template] if template else texts
-    return "\n".join(text for _, text in slots or texts)
+    slots, before_slot = [], False
+    for path, text in reversed(texts):
+        before_slot = _placed(path, text) not in template or (before_slot and bool(_HEADING.search(path)))
+        if before_slot:
+            slots.append(text)
+    return "\n".join(slots[::-1] or [text for _, text in texts])
 
 
 #: Pages of a host from which a text that they all share is taken for its template. Fewer may be copies of
@@ -306,7 +332,8 @@ def extract_text(df: DataFrame, id_columns: list[str], url_column: str, html_col
             yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(texts, pa.string())],
                                              ["_host", "_template"])
 
-    templates = wrappers.mapInArrow(fixed, "_host string, _template string")
+    # Once they are written, Spark knows their size: it broadcasts few and splits the pages of a busy host for many.
+    templates = staged(wrappers.mapInArrow(fixed, "_host string, _template string"), "templates")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,6 +15,8 @@ from seaframe.session import checkpoint_dir
 #: Text bytes handled at once inside a task. Working arrays take a small multiple of this, so the
 #: memory of a task is bounded by it, or by the longest single text.
 CHUNK_BYTES = 1 << 19
+#: Texts handled at once, as some operators keep thousands of counters for each.
+CHUNK_TEXTS = 2_000
 
 
 def shared_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,7 +53,7 @@ def sample_by_label(df: DataFrame, id_column: str, label_column: str, per_label:
 def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
                 lower: bool = False, limit: int = CHUNK_BYTES,
                 ) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Each batch in slices of about ``limit`` text bytes, with the texts as UTF-8 (null: empty).
+    """Each batch in slices of about ``limit`` text bytes and at most ``CHUNK_TEXTS`` texts, with the texts as UTF-8 (null: empty).
 
     ``lower`` puts letters of every alphabet in lower case.
     """
@@ -62,7 +64,7 @@ def text_chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
         sizes = pc.fill_null(pc.binary_length(column), 0).to_pylist()
         first = size = 0
         for i, n in enumerate(sizes):
-            if size and size + n > limit:
+            if (size and size + n > limit) or i - first == CHUNK_TEXTS:
                 yield _slice(batch, column, first, i)
                 first, size = i, 0
             size += n

@@ -33,7 +33,6 @@ TOXIC_FROM = 0.7
 RIDGE = 0.02
 #: Steps that training takes even on few texts.
 LEAST_STEPS = 300
-LONGEST = 20_000
 _BLOCK = 4096  # windows scored at once
 
 
@@ -267,18 +266,18 @@ def fit_toxicity(texts: list[bytes], labels: np.ndarray, seed: int = 0) -> Toxic
 
 
 def train_toxicity(df: DataFrame, id_column: str, text_column: str, labels: DataFrame, label_column: str,
-                   per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
+                   per_class: int = TEXTS_PER_CLASS, longest: int = 20_000) -> ToxicityModel:
     """Fit on about ``per_class`` texts of each label 0 and 1, chosen by a hash of their id.
 
-    ``labels`` has ``id_column`` and ``label_column``. Texts of more than ``LONGEST`` characters are not
-    used for training; scoring takes any length.
+    ``labels`` has ``id_column`` and ``label_column``. Texts of more than ``longest`` characters are not
+    used for training, which bounds what the driver holds; scoring takes any length.
     """
-    ids = df.where(F.length(text_column) <= LONGEST).select(id_column)
+    ids = df.where(F.length(text_column) <= longest).select(id_column)
     known = labels.select(id_column, F.col(label_column).cast("int").alias("_toxic")).where("_toxic in (0, 1)")
     chosen = sample_by_label(ids.join(known, id_column), id_column, "_toxic", per_class)
     # Only the chosen ids travel to the texts.
     rows = (df.select(F.col(id_column).alias("_id"), F.lower(text_column).alias("_text"))
-            .where(F.length("_text") <= LONGEST).join(F.broadcast(chosen), "_id").collect())
+            .where(F.length("_text") <= longest).join(F.broadcast(chosen), "_id").collect())
     rows = sorted((r["_id"], r["_text"], r["_label"]) for r in rows)
     return fit_toxicity([text.encode() for _, text, _ in rows], np.array([label for *_, label in rows]))
 
