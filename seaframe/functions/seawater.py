@@ -26,3 +26,17 @@ def density_at_surface(salinity, temperature) -> Column:
     t = F.col(temperature) if isinstance(temperature, str) else temperature
     return (_poly(t, PURE_WATER) + s * _poly(t, SALT_S) + F.pow(s, 1.5) * _poly(t, SALT_S15)
             + F.lit(SALT_S2) * s * s)
+
+
+# Weiss 1970: natural logarithm of the oxygen, in ml/l, that seawater holds in balance with air. The terms are
+# 1, 100/T, ln(T/100) and T/100 at the absolute temperature T, then 1, T/100 and its square times the salinity.
+OXYGEN_FRESH = (-173.4292, 249.6339, 143.3483, -21.8492)
+OXYGEN_SALT = (-0.033096, 0.014259, -0.0017000)
+MG_PER_ML = 1.42903
+
+
+def oxygen_solubility(salinity: Column, temperature: Column) -> Column:
+    """Dissolved oxygen in mg/l of seawater in balance with air, from practical salinity and deg C."""
+    t = (temperature + 273.15) / 100
+    a, b, c, d = OXYGEN_FRESH
+    return F.exp(F.lit(a) + b / t + c * F.log(t) + d * t + salinity * _poly(t, OXYGEN_SALT)) * MG_PER_ML

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seaframe.functions.geo import clamp, wrap_longitude
+from seaframe.functions.geo import clamp, haversine_km, wrap_longitude
 from seaframe.functions.numeric import band_index, days_between, month_start
+from seaframe.operators.medians import exact_medians
+from seaframe.session import materialize
 
 BASELINE_KEYS = ("kind", "ocean_region", "_band")
 
@@ -39,11 +43,12 @@ def baselines(daily: DataFrame, lookback_days: int = 30) -> DataFrame:
 
 
 def score_readings(located: DataFrame, base: DataFrame, z: float = 2.0, high: float = 3.0,
-                   min_baseline: int = 10) -> DataFrame:
+                   min_baseline: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Flag readings whose z-score against their baseline passes ``z`` in the kind's direction.
 
     The baselines of all days a reading might need are a function of ``base``'s days; readings on a
-    day without a row in ``base`` get the baseline from earlier days by the same window rule.
+    day without a row in ``base`` get the baseline from earlier days by the same window rule. Further columns
+    of ``located`` named in ``keep`` stay.
     """
     r = (located.where(F.col("ocean_region").isNotNull())
          .withColumn("_band", band_index("depth_meters"))
@@ -64,14 +69,14 @@ def score_readings(located: DataFrame, base: DataFrame, z: float = 2.0, high: fl
     return out.select("kind", "id", "float_id", "measurement_date", "depth_meters", "value",
                       "ocean_region", F.col("_bn").cast("bigint").alias("baseline_n"), "z_score",
                       "anomaly_type",
-                      F.when(F.abs(zs) >= high, F.lit("High")).otherwise(F.lit("Medium")).alias("severity"))
+                      F.when(F.abs(zs) >= high, F.lit("High")).otherwise(F.lit("Medium")).alias("severity"), *keep)
 
 
 def detect_anomalies(located: DataFrame, z: float = 2.0, high: float = 3.0,
-                     lookback_days: int = 30, min_baseline: int = 10) -> DataFrame:
+                     lookback_days: int = 30, min_baseline: int = 10, keep: Sequence[str] = ()) -> DataFrame:
     """Readings far from the previous ``lookback_days`` of their kind, region and 100 m band."""
     daily = daily_band_sums(located)
-    return score_readings(located, baselines(daily, lookback_days), z, high, min_baseline)
+    return score_readings(located, baselines(daily, lookback_days), z, high, min_baseline, keep)
 
 
 def anomaly_counts(anomalies: DataFrame) -> DataFrame:
@@ -91,16 +96,53 @@ def last_two_fixes(floats: DataFrame) -> DataFrame:
     return last.join(prev, "float_id", "inner")
 
 
-def forecast_trajectory(floats: DataFrame, days: int = 30) -> DataFrame:
-    """Extend the per-day velocity between each float's last two fixes over ``days`` days."""
-    pair = last_two_fixes(floats)
+def ahead(step: Column) -> tuple[Column, Column]:
+    """Latitude and longitude ``step`` days after fix ``last``, at the daily velocity since fix ``prev``."""
     gap = days_between(F.col("last.t"), F.col("prev.t"))
     vlat = (F.col("last.lat") - F.col("prev.lat")) / gap
     vlon = wrap_longitude(F.col("last.lon") - F.col("prev.lon")) / gap
-    steps = pair.select("float_id", "last", vlat.alias("_vlat"), vlon.alias("_vlon"),
-                        F.explode(F.sequence(F.lit(1), F.lit(int(days)))).alias("step"))
+    return clamp(F.col("last.lat") + vlat * step, -90.0, 90.0), wrap_longitude(F.col("last.lon") + vlon * step)
+
+
+def forecast_trajectory(floats: DataFrame, days: int = 30) -> DataFrame:
+    """Extend the per-day velocity between each float's last two fixes over ``days`` days."""
+    steps = last_two_fixes(floats).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(int(days)))))
+    latitude, longitude = ahead(F.col("step"))
     return steps.select(
         "float_id", F.col("step").cast("bigint"),
         F.date_add(F.to_date(F.col("last.t")), F.col("step")).alias("forecast_date"),
-        clamp(F.col("last.lat") + F.col("_vlat") * F.col("step"), -90.0, 90.0).alias("latitude"),
-        wrap_longitude(F.col("last.lon") + F.col("_vlon") * F.col("step")).alias("longitude"))
+        latitude.alias("latitude"), longitude.alias("longitude"))
+
+
+def trajectory_errors(floats: DataFrame, days: int = 30) -> DataFrame:
+    """How far projections from every day's last fix, and the fix itself, lie from where the float was later.
+
+    One row per float, day and ``step`` of 1 to ``days`` on which it has a fix again. No projection knows a later fix.
+    The windows run over one row per float and day.
+    """
+    pos = F.struct(F.col("measurement_date").alias("t"), F.col("id").alias("i"),
+                   F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    day = F.unix_date(F.to_date("measurement_date")).alias("day")
+    fixes = floats.select("float_id", day, pos.alias("fix"))
+    last = fixes.groupBy("float_id", "day").agg(F.max("fix").alias("last"))
+    same_day = (fixes.join(last, ["float_id", "day"]).where(F.col("fix.t") < F.col("last.t"))
+                .groupBy("float_id", "day").agg(F.max("fix").alias("same_day")))
+    in_order = Window.partitionBy("float_id").orderBy("day")
+    later = F.collect_list(F.struct("day", "last")).over(in_order.rangeBetween(1, days))
+    starts = last.join(same_day, ["float_id", "day"], "left").select(
+        "float_id", "day", "last", F.coalesce("same_day", F.lag("last").over(in_order)).alias("prev"), later.alias("later"))
+    steps = (starts.where("prev is not null").withColumn("later", F.explode("later"))
+             .withColumn("step", (F.col("later.day") - F.col("day")).cast("bigint")))
+    seen = F.col("later.last.lat"), F.col("later.last.lon")
+    return steps.select("float_id", "day", "step", haversine_km(*ahead(F.col("step")), *seen).alias("error_km"),
+                        haversine_km("last.lat", "last.lon", *seen).alias("stay_km"))
+
+
+def score_trajectories(floats: DataFrame, days: int = 30) -> DataFrame:
+    """Mean and median error of the projected positions per day ahead, beside that of predicting no movement."""
+    errors = materialize(trajectory_errors(floats, days))
+    means = errors.groupBy("step").agg(F.count("*").alias("n_forecasts"), F.avg("error_km").alias("mean_error_km"),
+                                       F.avg("stay_km").alias("mean_stay_km"))
+    medians = exact_medians(errors, "step", "error_km", width=0.1)
+    return means.join(medians, "step", "left").select(
+        "step", "n_forecasts", "mean_error_km", F.col("median").alias("median_error_km"), "mean_stay_km")

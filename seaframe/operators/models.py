@@ -1,16 +1,18 @@
-"""Models fitted on the whole record: temperature by place, depth and season, and water masses."""
+"""Models fitted on the whole record: temperature by place, depth and season, oxygen, and water masses."""
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seaframe.functions.seawater import oxygen_solubility
 from seaframe.session import materialize
 
 #: Scales in metres over which temperature falls with depth: mixed layer, thermocline and deep water.
@@ -49,6 +51,46 @@ def predict_values(located: DataFrame, first_day: str) -> DataFrame:
         "id", "value", F.greatest(F.lit(low), F.least(F.lit(high), "_predicted")).alias("predicted"))
 
 
+def _within(column: str, low: float, high: float) -> Column:
+    return F.greatest(F.lit(low), F.least(F.lit(high), F.col(column)))
+
+
+def estimate_oxygen(levels: DataFrame, folds: int = 5) -> DataFrame:
+    """``levels`` with ``estimated_mg_per_l``, learnt from the oxygen that other floats measured.
+
+    ``levels`` (float_id, measurement_date, depth_meters, latitude, temperature_celsius, salinity_psu,
+    measured_mg_per_l or null) are dealt into ``folds`` by float, and each fold's model is fitted on the others: a ridge
+    regression on products of depth, latitude, temperature, salinity and the oxygen that such water holds in balance
+    with air. That balance itself is the estimate where no other fold has a measurement. Estimates stay within the
+    range of the values learnt from. Without any measurement there are no rows.
+    """
+    warmth, salt = _within("temperature_celsius", -3.0, 45.0), _within("salinity_psu", 0.0, 45.0)
+    shapes = {"_balance": oxygen_solubility(salt, warmth) / 10, "_warmth": warmth / 30, "_salt": (salt - 35) / 5,
+              "_latitude": F.sin(F.radians("latitude")),
+              **{f"_depth_{int(s)}": F.exp(-_within("depth_meters", 0.0, 12_000.0) / s) for s in DEPTH_SCALES}}
+    dealt = materialize(levels.select("*", *[shape.alias(name) for name, shape in shapes.items()],
+                                      F.pmod(F.xxhash64("float_id"), F.lit(folds)).alias("_fold")))
+    measured = dealt.where(F.col("measured_mg_per_l").between(0, 100)).withColumn("label", F.col("measured_mg_per_l"))
+    ranges = {r["_fold"]: (r["low"], r["high"]) for r in measured.groupBy("_fold").agg(
+        F.min("label").alias("low"), F.max("label").alias("high")).collect()}
+    parts = []
+    for fold in range(folds):
+        own, others = dealt.where(F.col("_fold") == fold), [ranges[f] for f in ranges if f != fold]
+        if others:
+            model = Pipeline(stages=[
+                VectorAssembler(inputCols=list(shapes), outputCol="_shapes"),
+                PolynomialExpansion(degree=3, inputCol="_shapes", outputCol="features"),
+                LinearRegression(solver="normal", regParam=1e-4, predictionCol="_predicted"),
+            ]).fit(measured.where(F.col("_fold") != fold))
+            own = model.transform(own).withColumn(
+                "_predicted", _within("_predicted", min(low for low, _ in others), max(high for _, high in others)))
+        else:
+            own = own.withColumn("_predicted", F.col("_balance") * 10)
+        parts.append(own.select(*levels.columns, F.col("_predicted").alias("estimated_mg_per_l")))
+    estimated = reduce(DataFrame.union, parts)
+    return estimated if not measured.isEmpty() else estimated.limit(0)
+
+
 def group_water_masses(pairs: DataFrame, k: int = 6, seed: int = 1) -> DataFrame:
     """``pairs`` with ``cluster``, 1 to ``k`` by rising mean temperature: k-means on standardised values.
 

@@ -45,6 +45,8 @@ CASES = [
     (research.salinity_sensor_check, research.SALINITY_SENSOR_CHECK_SQL),
     (research.score_stored_predictions, research.SCORE_STORED_PREDICTIONS_SQL),
     (research.answer_chat_questions, research.ANSWER_CHAT_QUESTIONS_SQL),
+    (research.map_ocean_fields, research.MAP_OCEAN_FIELDS_SQL),
+    (research.score_trajectory_forecasts, research.SCORE_TRAJECTORY_FORECASTS_SQL),
     (maintenance.quality_control_readings, maintenance.QUALITY_CONTROL_SQL),
     (predictions.prediction_request_validation, predictions.PREDICTION_REQUEST_VALIDATION_SQL),
     (predictions.forecast_dates, predictions.FORECAST_DATES_SQL),
