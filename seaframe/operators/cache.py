@@ -16,6 +16,8 @@ REQUIRED_SERIES = {
     "anomaly": ("anomalies",),
 }
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 LOOKUP_KEYS = ("prediction_type", "ocean_region", "time_range", "latitude", "longitude")
 
 
@@ -71,23 +73,25 @@ def unexpired(cache: DataFrame, now: datetime) -> DataFrame:
     return cache.where(F.col("expires_at").isNull() | (F.col("expires_at") > ts))
 
 
+def payload_series(name: str, element: str = "string") -> Column:
+    """The elements of a payload's array ``name``; null without such an array. Of repeated keys the last counts."""
+    return F.from_json("prediction_data", f"{name} array<{element}>", STRICT_JSON)[name]
+
+
 def payload_problem() -> Column:
     """What is wrong with a stored prediction's payload: missing, not one JSON object, or an array lacking."""
     text = F.col("prediction_data")
-    parsed = F.try_parse_json(text)
-    # In brackets, text behind the object is either no JSON or a second element.
-    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    is_object = (F.regexp_like(text, F.lit(r"^\s*\{")) & parsed.isNotNull() & alone.isNotNull()
-                 & F.try_variant_get(alone, "$[1]", "variant").isNull())
-
-    def has_array(name: str):
-        return F.try_variant_get(parsed, f"$.{name}", "array<variant>").isNotNull()
+    # The parser ignores what follows a value, so the text is put before a mark that must come out as second element.
+    mark = F.md5(text)
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", STRICT_JSON)
+    is_object = F.coalesce(text.rlike(r"^[ \t\n\r]*\{") & (F.size(parts) == 2)
+                           & (F.try_element_at(parts, F.lit(2)) == mark), F.lit(False))
 
     lacks = F.lit(False)
     for kind, names in REQUIRED_SERIES.items():
         need = F.lit(True)
         for n in names:
-            need = need & has_array(n)
+            need = need & payload_series(n).isNotNull()
         lacks = lacks | ((F.col("prediction_type") == kind) & ~need)
     return (F.when(text.isNull(), F.lit("missing"))
             .when(~is_object, F.lit("invalid json"))

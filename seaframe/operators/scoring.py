@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seaframe.functions.geo import haversine_km
-from seaframe.operators.cache import payload_problem
+from seaframe.operators.cache import payload_problem, payload_series
 from seaframe.operators.forecast import cell_of, cells_near
 from seaframe.schemas import KIND_ORDER
 
@@ -20,7 +20,8 @@ def forecast_points(cache: DataFrame) -> DataFrame:
     """
     sound = cache.where(F.col("prediction_type").isin(*KIND_ORDER) & F.col("created_at").isNotNull()
                         & payload_problem().isNull())
-    series = F.try_variant_get(F.try_parse_json("prediction_data"), "$.forecast", "array<variant>")
+    # Variants can't repeat a key. Where an element does, the others are parsed one by one.
+    series = F.coalesce(payload_series("forecast", "variant"), F.transform(payload_series("forecast"), F.try_parse_json))
     point = sound.select(F.col("prediction_type").alias("kind"), "ocean_region", "latitude", "longitude",
                          F.to_date("created_at").alias("made"), F.explode(series).alias("p"))
     date, value = (F.try_variant_get("p", f"$.{name}", "variant") for name in ("date", "value"))

@@ -13,8 +13,8 @@ from seaframe.schemas import READING_KINDS
 
 
 def _paths(root: str, table: str) -> str:
-    """The table as a file-stream source: its folder, or a glob naming exactly its single file."""
-    return os.path.join(root, f"{table}.parque[t]")
+    """The table as a file-stream source: a pattern for its base file or folder and all appended batches."""
+    return os.path.join(root, f"{table}{{.parquet,/batch-*}}")
 
 
 def stream_latest_positions(spark: SparkSession, root: str) -> DataFrame:

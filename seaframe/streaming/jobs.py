@@ -17,9 +17,13 @@ from seaframe.streaming.sinks import (batch_writer, compact, read_batches, read_
 from seaframe.session import materialize
 
 
-def _stream(spark: SparkSession, path: str, table: str, files_per_trigger: int = 1) -> DataFrame:
+#: New files that one micro-batch takes at most. Each batch has a fixed cost, so few large ones are cheaper.
+FILES_PER_BATCH = 1_000
+
+
+def _stream(spark: SparkSession, path: str, table: str) -> DataFrame:
     return (spark.readStream.schema(ALL_TABLES[table])
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
+            .option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path))
 
 
 def _start(df: DataFrame, mode: str, sink, checkpoint: str):
@@ -127,7 +131,7 @@ def _line_importer(spark: SparkSession, output: str):
 
 
 def import_new_files(spark: SparkSession, lines_path: str, output: str, checkpoint: str,
-                     files_per_batch: int = 1) -> None:
+                     files_per_batch: int = FILES_PER_BATCH) -> None:
     """Clean and append every newly received reading line once; bad rows are dropped, not the file.
 
     Lines are imported one by one against their file's header, so a file's lines may arrive over
@@ -156,7 +160,7 @@ def import_csv_folder(spark: SparkSession, folder: str, kind: str, output: str,
     files = (spark.readStream.format("binaryFile")
              .schema("path string, modificationTime timestamp, length bigint, content binary")
              .option("pathGlobFilter", "*.csv")
-             .option("maxFilesPerTrigger", 100).load(folder))
+             .option("maxFilesPerTrigger", FILES_PER_BATCH).load(folder))
     text = F.decode(F.col("content"), "UTF-8")
     lines = files.select(
         F.col("path").alias("file_name"), F.lit(kind).alias("kind"),

@@ -9,7 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaframe.sources.tables import path_exists
+from seaframe.sources.tables import fs_path
 
 
 def batch_folder(output: str, batch_id: int) -> str:
@@ -32,16 +32,27 @@ def batch_writer(output: str, transform: Callable[[DataFrame, int], DataFrame]):
     return run
 
 
-def read_batches(spark: SparkSession, output: str, before: int | None = None) -> DataFrame | None:
-    """All committed batches of an output folder (optionally only those before a batch id)."""
-    if not path_exists(spark, output):
+def complete_attempts(spark: SparkSession, output: str, part: str = "batch_id") -> dict[int, str]:
+    """For each ``part`` folder of ``output``, one attempt that was written to its end.
+
+    Spark marks such folders with a ``_SUCCESS`` file; what a stopped job left half-written has none.
+    """
+    fs, pattern = fs_path(spark, f"{output.rstrip('/')}/{part}=*/attempt=*/_SUCCESS")
+    found = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        number = int(attempt.getParent().getName().split("=")[1])
+        found[number] = min(attempt.toString(), found.get(number, attempt.toString()))
+    return found
+
+
+def read_batches(spark: SparkSession, output: str, before: int | None = None, after: int = -1) -> DataFrame | None:
+    """The rows of all complete batches with an id above ``after`` and, if given, below ``before``."""
+    attempts = complete_attempts(spark, output)
+    chosen = [path for number, path in sorted(attempts.items()) if number > after and (before is None or number < before)]
+    if not chosen:
         return None
-    df = spark.read.parquet(output)
-    if before is not None:
-        df = df.where(F.col("batch_id") < F.lit(before))
-    chosen = df.select("batch_id", "attempt").distinct().groupBy("batch_id").agg(
-        F.min("attempt").alias("attempt"))
-    return df.join(chosen, ["batch_id", "attempt"], "left_semi").drop("attempt")
+    return spark.read.option("basePath", output).parquet(*chosen).drop("attempt")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], keep_batch: bool = False) -> DataFrame:
@@ -60,8 +71,6 @@ def run_available(query) -> None:
         raise query.exception()
 
 
-
-
 def compacted_folder(output: str) -> str:
     return f"{output.rstrip('/')}_compacted"
 
@@ -86,20 +95,10 @@ def compact(spark: SparkSession, output: str, keys: Sequence[str]) -> int | None
 def read_keyed(spark: SparkSession, output: str, keys: Sequence[str],
                with_batch: bool = False) -> DataFrame | None:
     """The upserted table: per key, the row of the latest batch, using the newest compaction."""
-    snap_root = compacted_folder(output)
-    base = None
-    start = None
-    if path_exists(spark, snap_root):
-        snaps = spark.read.parquet(snap_root)
-        upto = snaps.agg(F.max("upto")).first()[0]
-        if upto is not None:
-            chosen = snaps.where(F.col("upto") == F.lit(upto))
-            first_attempt = chosen.agg(F.min("attempt")).first()[0]
-            base = chosen.where(F.col("attempt") == F.lit(first_attempt)).drop("upto", "attempt")
-            start = upto
-    batches = read_batches(spark, output)
-    if batches is not None and start is not None:
-        batches = batches.where(F.col("batch_id") > F.lit(start))
+    snapshots = complete_attempts(spark, compacted_folder(output), "upto")
+    newest = max(snapshots, default=-1)
+    base = spark.read.parquet(snapshots[newest]) if snapshots else None
+    batches = read_batches(spark, output, after=newest)
     parts = [p for p in (base, batches) if p is not None]
     if not parts:
         return None

@@ -66,6 +66,17 @@ def test_text_behind_a_payload_is_reported(spark):
     assert sorted(r["id"] for r in found.collect()) == [2, 3, 4]
 
 
+def test_payloads_may_repeat_keys_but_must_be_strict_json(spark):
+    # Made-up payloads, some of them no JSON by the letter of its standard.
+    rows = [("trajectory", '{"path": 1, "path": [{"a": 1, "a": 2}]}', None), ("trajectory", ' {"path": "[]"}', "missing series"),
+            ("trajectory", '{"x": {"path": []}}', "missing series"), ("x", "{'a': 1}", "invalid json"), ("x", '{"a": NaN}', "invalid json"),
+            ("x", '{"a": 1,}', "invalid json"), ("x", "{}, 0] x", "invalid json"), ("x", "{}] x", "invalid json"), ("x", "[{}]", "invalid json"),
+            ("x", "", "invalid json"), ("x", "\u00a0{}", "invalid json"), ("x", None, "missing"), ("x", "{}", None)]
+    found = payload_problems(spark.createDataFrame([(i, *r[:2]) for i, r in enumerate(rows)],
+                                                   "id long, prediction_type string, prediction_data string")).collect()
+    assert {r["id"]: r["problem"] for r in found} == {i: r[2] for i, r in enumerate(rows) if r[2]}
+
+
 def test_csv_text_survives(spark, tmp_root):
     rows = [(" spaced ", 'say "x"'), ("#x", ""), ("a,b", "c")]
     export_table(spark.createDataFrame(rows, "a string, b string"), f"{tmp_root}/csv", single_file=True)

@@ -115,10 +115,13 @@ def test_malformed_forecast_elements_are_skipped(spark):
            {"date": "2024-03-06", "value": "1"}, {"date": "2024-03-06"}, 7, None, [1], {"date": "2024-03-05", "value": 1}]
     rows = [("temperature", "Sea", None, None, json.dumps({"history": [], "forecast": good + bad}), DAY),
             ("temperature", "Sea", 0.0, 0.0, json.dumps({"history": [], "forecast": good}), DAY),
+            ("salinity", "Sea", None, None, '{"history": 1, "history": [], "forecast": [{"date": "2024-03-06", "date": "x"}, '
+                                            '{"date": "2024-03-06", "value": 3}]}', DAY),
             ("temperature", "Sea", None, None, '{"history": [], "forecast": [', DAY), ("anomaly", "Sea", None, None, '{"anomalies": []}', DAY)]
     cache = spark.createDataFrame(rows, "prediction_type string, ocean_region string, latitude double, longitude double, "
                                         "prediction_data string, created_at timestamp_ntz")
     readings = located(spark, [("a", DAY + timedelta(days=1), 5.0, 10.0, 0.0, 1.0), ("a", DAY + timedelta(days=1), 5.0, 20.0, 40.0, 0.0)])
+    assert [r["forecast"] for r in scoring.forecast_points(cache.where("prediction_type = 'salinity'")).collect()] == [3.0]
     found = scoring.score_forecasts(scoring.forecast_points(cache), readings).collect()
     assert [tuple(r) for r in found] == [("temperature", "Sea", 1, 2, pytest.approx(-1.5), pytest.approx(2.5), pytest.approx(math.sqrt(8.5)))]
 

@@ -6,9 +6,11 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from seaframe.plans.imports import append_floats, append_readings, parse_uploads, rejected_lines
+from seaframe.plans import streams
 from seaframe.schemas import ARGO_FLOATS, UPLOAD_LINES
 from seaframe.sources.tables import OceanStore
 from seaframe.streaming import jobs
+from seaframe.streaming.sinks import read_batches, write_batch
 
 R1 = datetime(2024, 5, 1, 8, 0)
 R2 = datetime(2024, 5, 2, 8, 0)
@@ -98,13 +100,13 @@ def test_incremental_import_survives_restart(spark, tmp_root):
     # Several Parquet files, so one upload file's lines arrive over several micro-batches.
     _uploads(spark).where(F.col("received_at") == R1).repartition(4).write.parquet(os.path.join(src, "part1"))
     out, ckpt = os.path.join(tmp_root, "out"), os.path.join(tmp_root, "ckpt")
-    jobs.import_new_files(spark, src + "/*", out, ckpt)
+    jobs.import_new_files(spark, src + "/*", out, ckpt, files_per_batch=1)
     first = jobs.read_imported(spark, out).count()
-    jobs.import_new_files(spark, src + "/*", out, ckpt)
+    jobs.import_new_files(spark, src + "/*", out, ckpt, files_per_batch=1)
     assert jobs.read_imported(spark, out).count() == first == 3
     # A file received again in a later batch with the same arrival time lands nothing new.
     _uploads(spark).write.parquet(os.path.join(src, "part2"))
-    jobs.import_new_files(spark, src + "/*", out, ckpt)
+    jobs.import_new_files(spark, src + "/*", out, ckpt, files_per_batch=1)
     got = jobs.read_imported(spark, out)
     assert got.count() == 4
     assert got.where(F.col("file_name") == "in/salinity/c.csv").count() == 1
@@ -227,3 +229,26 @@ def test_band_means_update_earlier_days_when_late_rows_arrive(spark, tmp_root):
     got = {(r.day.isoformat(), r.band_m): (r.n_readings, r.mean_temperature)
            for r in jobs.read_daily_band_means(spark, out).collect()}
     assert got == {("2024-01-01", 0): (2, 11.0), ("2024-01-02", 100): (1, 4.0)}
+
+
+def test_streams_read_appended_batches_and_skip_half_written_ones(spark, tmp_root):
+    def fix(i, name, day):
+        known = {"id": i, "float_id": name, "measurement_date": datetime(2024, 1, day), "latitude": 1.0 * day, "longitude": 0.0}
+        return spark.createDataFrame([tuple(known.get(name) for name in ARGO_FLOATS.names)], ARGO_FLOATS)
+
+    fix(1, "a", 1).write.parquet(f"{tmp_root}/argo_floats.parquet")
+    store = OceanStore(spark, tmp_root)
+    store.append("argo_floats", fix(2, "a", 3))
+    store.append("argo_floats", fix(3, "b", 2))
+    assert {(r["float_id"], r["fix_id"]) for r in streams.stream_latest_positions(spark, tmp_root).collect()} == {("a", 2), ("b", 3)}
+
+    out = f"{tmp_root}/out"
+    write_batch(spark.range(3), out, 0)
+    write_batch(spark.range(3), out, 0)
+    # What a job that stopped while writing leaves behind: files without the mark of success.
+    for batch, attempt in ((0, "a0"), (1, "a1")):
+        spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+            f"{out}/batch_id={batch}/attempt={attempt}")
+    found = read_batches(spark, out)
+    assert sorted((r["id"], r["batch_id"]) for r in found.collect()) == [(0, 0), (1, 0), (2, 0)]
+    assert read_batches(spark, out, before=0) is None and read_batches(spark, f"{tmp_root}/none") is None
