@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seaframe.session import materialize
+from seaframe.session import materialize, stored
 
 #: Days that share a join key when runs of days look for neighbours.
 PERIOD_DAYS = 32
@@ -46,9 +46,10 @@ def _smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node`` with ``event``, the smallest node that it reaches by links.
 
     In each round a node takes the smallest event among its neighbours, and then that event's own event, so long
-    chains shrink quickly. Every round is checkpointed.
+    chains shrink quickly. Every round is written to files: their size is known, whereas Spark's estimate for a
+    checkpointed join is the product of its inputs' and would gain digits without end from round to round.
     """
-    links = materialize(links)
+    links = stored(links, "event-links")
     now = nodes.select("node", F.col("node").alias("event"))
     while True:
         least = (links.join(now.select(F.col("node").alias("other"), "event"), "other")
@@ -56,7 +57,7 @@ def _smallest_reachable(nodes: DataFrame, links: DataFrame) -> DataFrame:
         taken = now.join(least, "node", "left").select(
             "node", F.col("event").alias("_old"), F.least("event", "_least").alias("_event"))
         ahead = taken.select(F.col("node").alias("_event"), F.col("_event").alias("event"))
-        found = materialize(taken.join(ahead, "_event").select("node", "event", "_old"))
+        found = stored(taken.join(ahead, "_event").select("node", "event", "_old"), "event-round")
         now = found.select("node", "event")
         if found.where("event <> _old").isEmpty():
             return now

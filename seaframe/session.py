@@ -62,3 +62,10 @@ def materialize(df):
     """Reliably checkpoint ``df`` (cutting its lineage) into the shared checkpoint folder."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df, purpose: str):
+    """``df`` written as Parquet to a fresh work folder and read back, so that Spark knows its real size."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -115,3 +115,14 @@ def test_oxygen_estimates_ignore_own_values(spark):
     alone = spark.createDataFrame([("a", DAY, 0.0, 0.0, 20.0, 35.0, 7.0)], schema)
     assert models.estimate_oxygen(alone).first()["estimated_mg_per_l"] == pytest.approx(7.4, abs=0.1)
     assert models.estimate_oxygen(alone.withColumn("measured_mg_per_l", alone.measured_mg_per_l * None)).count() == 0
+
+
+def test_size_estimates_of_long_chains_of_runs_stay_small(spark):
+    from seaframe.operators.events import _smallest_reachable
+
+    # A made-up chain: each estimate is the product of its inputs', so rounds that build on estimates gain digits fast.
+    nodes = spark.range(40).toDF("node")
+    links = nodes.selectExpr("node", "node + 1 as other").where("other < 40")
+    found = _smallest_reachable(nodes, links.union(links.select("other", "node")))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().bit_length() < 64
+    assert {r["event"] for r in found.collect()} == {0} and found.count() == 40
