@@ -23,8 +23,9 @@ LOOKUP_KEYS = ("prediction_type", "ocean_region", "time_range", "latitude", "lon
 
 def _series(df: DataFrame, date_col: str, name: str) -> DataFrame:
     point = F.struct(F.date_format(F.col(date_col), "yyyy-MM-dd").alias("date"), F.col("value"))
-    # One request's series is bounded by its horizon (at most a year of days).
-    return df.groupBy("request_id").agg(F.sort_array(F.collect_list(point)).alias(name))
+    # One request's series is bounded by its horizon (at most a year of days). Spark takes all series together for
+    # small, as it doesn't know their length, so the hint keeps them from being broadcast.
+    return df.groupBy("request_id").agg(F.sort_array(F.collect_list(point)).alias(name)).hint("merge")
 
 
 def prediction_rows(requests: DataFrame, history: DataFrame, trend: DataFrame, scores: DataFrame,
@@ -36,7 +37,7 @@ def prediction_rows(requests: DataFrame, history: DataFrame, trend: DataFrame, s
     empty = F.array().cast("array<struct<date:string,value:double>>")
     data = F.to_json(F.struct(F.coalesce(F.col("history"), empty).alias("history"),
                               F.coalesce(F.col("forecast"), empty).alias("forecast")))
-    out = requests.join(payload, "request_id", "left").join(scores, "request_id", "left")
+    out = requests.join(payload.hint("merge"), "request_id", "left").join(scores, "request_id", "left")
     return out.select(
         "request_id", "prediction_type", F.col("region_label").alias("ocean_region"), "time_range",
         "latitude", "longitude", data.alias("prediction_data"),
