@@ -37,3 +37,12 @@ def test_documents_with_benchmark_passages_go(spark, tmp_root):
     texts = [(1, leak), (1, some_text(8)), (None, f"Well: {short}."), (None, some_text(9)), (3, None), (4, "")]
     assert kept_by(pipeline.without_benchmarks, spark, tmp_root, texts, [(1, item), (2, short), (3, None), (4, "")]) == \
         sorted([(1, some_text(8)), (None, some_text(9)), (3, None), (4, "")], key=str)
+
+
+def test_documents_that_no_name_can_mean_are_not_shuffled(spark, tmp_root):
+    docs = spark.createDataFrame([(i, some_text(i), None, "s", 0) for i in range(50)], COLUMNS)
+    names = docs.where("doc_id < 5").select(pipeline._document().alias("_document"))
+    single, others = pipeline._suspects(docs, names)
+    assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
+    assert {r["doc_id"] for r in others.collect()} >= set(range(5)) and single.count() + others.count() == 50
+    assert single.count() >= 40
