@@ -82,9 +82,10 @@ def route_requests(spark: SparkSession, root: str, as_of: date) -> DataFrame:
 
     out = (valid.join(labels, "request_id", "left").join(scores, "request_id", "left")
            .join(summaries, "request_id", "left")
-           .join(_series(history, "day", "history"), "request_id", "left")
-           .join(_series(trend.withColumnRenamed("forecast_date", "day"), "day", "forecast"), "request_id", "left")
-           .join(anomaly_rows, "request_id", "left").join(traj_rows, "request_id", "left"))
+           # Spark doesn't know the length of the lists and takes them for small; the hints prevent a broadcast.
+           .join(_series(history, "day", "history").hint("merge"), "request_id", "left")
+           .join(_series(trend.withColumnRenamed("forecast_date", "day"), "day", "forecast").hint("merge"), "request_id", "left")
+           .join(anomaly_rows.hint("merge"), "request_id", "left").join(traj_rows.hint("merge"), "request_id", "left"))
     coords = F.when(F.col("latitude").isNotNull(), F.struct("latitude", "longitude"))
     return out.select(
         "request_id", "prediction_type", "type_label", "range_label", "region_label", "horizon_days",
