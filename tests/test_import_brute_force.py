@@ -198,7 +198,7 @@ def test_upsert_equals_brute_force(spark):
 
     folder = data_dir("sf0.01")
     current = pq.read_table(f"{folder}/argo_floats.parquet").to_pylist()
-    updates, _, _ = brute_force(folder)
+    updates, _, _ = brute_force(pq.read_table(f"{folder}/upload_lines.parquet").to_pylist())
     cols = ("float_id", "platform_number", "cycle_number", "latitude", "longitude", "measurement_date",
             "ocean_region", "status")
     best, loose = {}, []
