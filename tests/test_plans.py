@@ -47,3 +47,8 @@ def test_similarity_is_the_only_pandas_step(spark):
     plan = _plan(explore.similar_summaries(spark, data_dir("sf0.001")))
     assert "FlatMapCoGroupsInPandas" in plan
     assert "BatchEvalPython" not in plan
+
+
+@pytest.mark.parametrize("job", [predictions.history_with_forecast], ids=lambda j: j.__name__)
+def test_rows_per_request_are_not_broadcast(spark, job):
+    assert "BroadcastHashJoin [request_id" not in _plan(job(spark, data_dir("sf0.01")))
