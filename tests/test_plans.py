@@ -49,6 +49,7 @@ def test_similarity_is_the_only_pandas_step(spark):
     assert "BatchEvalPython" not in plan
 
 
-@pytest.mark.parametrize("job", [predictions.trend_labels, predictions.history_with_forecast], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [predictions.trend_labels, predictions.prediction_summaries,
+                                 predictions.history_with_forecast], ids=lambda j: j.__name__)
 def test_rows_per_request_are_not_broadcast(spark, job):
     assert "BroadcastHashJoin [request_id" not in _plan(job(spark, data_dir("sf0.01")))
