@@ -53,3 +53,9 @@ def test_similarity_is_the_only_pandas_step(spark):
                                  predictions.history_with_forecast], ids=lambda j: j.__name__)
 def test_rows_per_request_are_not_broadcast(spark, job):
     assert "BroadcastHashJoin [request_id" not in _plan(job(spark, data_dir("sf0.01")))
+
+
+def test_combined_latest_readings_are_not_exchanged(spark):
+    lines = _plan(views.recent_data_view(spark, data_dir("sf0.01"))).splitlines()
+    exchanged = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert exchanged and not any("temperature_celsius" in x and "salinity_psu" in x for x in exchanged)
