@@ -1,8 +1,9 @@
-"""Work that grows faster than its tables."""
+"""Work that grows faster than its tables: repeated readings and the comparison of all vectors."""
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from seaframe.operators import joins
+from seaframe.operators import joins, similarity
 
 
 def test_repeated_readings_of_a_busy_float_come_from_all_tasks(spark):
@@ -11,3 +12,25 @@ def test_repeated_readings_of_a_busy_float_come_from_all_tasks(spark):
     out = joins.measurements_in_region(readings, fixes, "Arctic Ocean")
     sizes = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 400 * 50 and len(sizes) == 4 and max(sizes) < 2 * min(sizes)
+
+
+def test_number_of_blocks_does_not_follow_the_number_of_vectors():
+    assert similarity.block_count(1) == 1
+    assert similarity.block_count(50_000) == similarity.block_count(500_000) == similarity.BLOCKS
+
+
+def test_neighbours_across_blocks_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LEAST_ROWS", 20)
+    monkeypatch.setattr(similarity, "_AT_ONCE", 100)
+    vectors = np.random.default_rng(3).integers(-9, 10, (150, 5)).astype(float)
+    vectors[7] = 0
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = similarity.similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 3).collect()
+    units = vectors / np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
+    cosines = units @ units.T
+    np.fill_diagonal(cosines, -2)
+    cosines[:, 7] = -2
+    assert len(found) == 149 * 3 and all(r["vec_id"] != 7 != r["neighbor_id"] for r in found)
+    for r in found:
+        assert abs(r["cosine"] - np.sort(cosines[r["vec_id"]])[-r["rank"]]) < 1e-12
+        assert abs(r["cosine"] - cosines[r["vec_id"], r["neighbor_id"]]) < 1e-12
