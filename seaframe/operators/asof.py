@@ -11,17 +11,23 @@ in one task, so the work is split by (float, calendar day):
 4. the keys, that day's fixes and the carry-in row meet in one window per (float, day), where a
    running maximum of (fix time, fix id) picks the match;
 5. the readings get their key's match by a shuffled hash join on (float, time), which spreads a
-   busy float over many tasks and needs no sort of the readings.
+   busy float over many tasks and needs no sort of the readings. They are dealt into as many tasks as their
+   number asks for, since stored readings are much smaller than the rows that a task holds, so that their size on
+   disk says little. Later groupings by profile stay in these tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seaframe.session import materialize
 
 FIX_FIELDS = ("fix_id", "latitude", "longitude", "ocean_region")
+#: Readings that one task gives their position.
+ROWS_PER_TASK = 200_000
 
 
 def locate(readings: DataFrame, fixes: DataFrame, save_matches: bool = False) -> DataFrame:
@@ -39,7 +45,9 @@ def locate(readings: DataFrame, fixes: DataFrame, save_matches: bool = False) ->
     matched = locate_keys(keys, fixes)
     if save_matches:
         matched = materialize(matched)
-    out = readings.join(matched.hint("shuffle_hash"), ["float_id", "measurement_date"], "left")
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, math.ceil(readings.count() / ROWS_PER_TASK))
+    dealt = readings.repartition(tasks, "float_id", "measurement_date")
+    out = dealt.join(matched.hint("shuffle_hash"), ["float_id", "measurement_date"], "left")
     return out.select(*r_cols, *FIX_FIELDS)
 
 
