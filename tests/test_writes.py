@@ -3,6 +3,7 @@
 import json
 import os
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from seaframe.operators.maintenance import upsert_fixes
 from seaframe.plans import catalog, imports, maintenance, predictions, reads, streams
 from seaframe.schemas import ARGO_FLOATS
+from seaframe.sources import exports
 from seaframe.sources.tables import read_table
 from tests.sql_check import data_dir
 
@@ -187,3 +189,13 @@ def test_unknown_measurement_kind_is_an_error(spark):
 
     with pytest.raises(ValueError, match="chlorophyll"):
         reads.measurement_list(spark, data_dir("sf0.001"), kind="chlorophyll")
+
+
+def test_csv_files_are_written_a_bounded_number_at_a_time(spark, tmp_root):
+    rows = spark.range(40).select(F.col("id").alias("request_id"), F.lit("2024-01-02").cast("date").alias("Date"),
+                                  F.lit(1.005).alias("Value"), F.lit("Forecast").alias("Type"))
+    lines = exports.write_request_csv(spark, rows, f"{tmp_root}/out", files_at_once=10).collect()
+    assert sorted((r["request_id"], r["line_no"], r["line"]) for r in lines) == sorted(
+        (i, n, text) for i in range(40) for n, text in ((1, "Date,Value,Type"), (2, "2024-01-02,1.01,Forecast")))
+    parts = [len(list(part.glob("request_id=*/*.csv"))) for part in Path(tmp_root, "out").iterdir()]
+    assert len(parts) == 4 and sum(parts) == 40
