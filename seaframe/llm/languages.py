@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seaframe.llm.tasks import sample_by_label, text_chunks
+from seaframe.llm.tasks import once_with_text, sample_by_label, text_chunks
 
 BUCKETS = 4096
 UNKNOWN = "und"
@@ -138,11 +138,12 @@ def identify_languages(df: DataFrame, id_columns: list[str], text_column: str,
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
     keys = df.select(*id_columns)
+    rows, name = once_with_text(df, id_columns, text_column)
 
     def predict(batches):
         model = shared.value
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch, data in text_chunks(batches, "_text", lower=True):
+        for batch, data in text_chunks(batches, name, lower=True):
             counts = trigram_counts(data)
             language, cosine = model.nearest(counts)
             letters = np.array([bool(_ANY_LETTER.search(t.decode())) for t in data]) & bool(model.languages)
@@ -155,7 +156,7 @@ def identify_languages(df: DataFrame, id_columns: list[str], text_column: str,
                 [*id_columns, "lang_pred", "score", "rejected"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keys.schema)
-    return df.select(*id_columns, F.col(text_column).alias("_text")).mapInArrow(
+    return rows.mapInArrow(
         predict, f"{types}, lang_pred string, score double, rejected boolean")
 
 

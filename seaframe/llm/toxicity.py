@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seaframe.llm.languages import held_out
-from seaframe.llm.tasks import sample_by_label, text_chunks
+from seaframe.llm.tasks import once_with_text, sample_by_label, text_chunks
 from seaframe.llm.words import NOT_ALNUM, split_words
 
 LENGTH, STRIDE = 32, 16
@@ -291,16 +291,16 @@ def score_toxicity(df: DataFrame, id_columns: list[str], text_column: str,
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
     keys = df.select(*id_columns)
+    rows, name = once_with_text(df, id_columns, text_column)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches, "_text", lower=True):
+        for batch, texts in text_chunks(batches, name, lower=True):
             scores = pa.array(shared.value.score(texts), pa.float64())
             columns = [batch.column(i) for i in range(len(id_columns))]
             yield pa.RecordBatch.from_arrays([*columns, scores], [*id_columns, "score"])
 
     types = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in keys.schema)
-    return df.select(*id_columns, F.col(text_column).alias("_text")).mapInArrow(
-        predict, f"{types}, score double")
+    return rows.mapInArrow(predict, f"{types}, score double")
 
 
 def train_on_labels(spark: SparkSession, sf_dir: str) -> ToxicityModel:

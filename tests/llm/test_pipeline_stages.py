@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+tasks = pytest.importorskip("seaframe.llm.tasks")
 pipeline = pytest.importorskip("corpus_pipeline")
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -46,3 +47,11 @@ def test_documents_that_no_name_can_mean_are_not_shuffled(spark, tmp_root):
     assert "Exchange" not in single._jdf.queryExecution().executedPlan().toString()
     assert {r["doc_id"] for r in others.collect()} >= set(range(5)) and single.count() + others.count() == 50
     assert single.count() >= 40
+
+
+def test_a_text_is_sent_to_the_models_once(spark):
+    docs = spark.createDataFrame([(1, some_text(1), None, "s", 0)], COLUMNS)
+    rows, name = tasks.once_with_text(pipeline._with_text(docs), ["row", "text"], "text")
+    assert name == "text" and rows.columns == ["row", "text"]
+    assert rows.schema["row"].dataType.names == ["doc_id", "lang", "source", "n_chars"]
+    assert rows.select(*pipeline._whole(docs)).collect() == docs.collect()
