@@ -55,3 +55,25 @@ def test_a_text_is_sent_to_the_models_once(spark):
     assert name == "text" and rows.columns == ["row", "text"]
     assert rows.schema["row"].dataType.names == ["doc_id", "lang", "source", "n_chars"]
     assert rows.select(*pipeline._whole(docs)).collect() == docs.collect()
+
+
+def test_lowering_texts_takes_little_memory_beside_their_batch():
+    pa = pytest.importorskip("pyarrow")
+    batch = pa.RecordBatch.from_arrays([pa.array(["Some Words " * 1_000] * 2_000)], ["text"])
+    before, most, seen = pa.total_allocated_bytes(), 0, 0
+    for _, texts in tasks.text_chunks([batch], lower=True):
+        most, seen = max(most, pa.total_allocated_bytes() - before), seen + len(texts)
+        assert texts[0].startswith(b"some words")
+    assert seen == 2_000 and most < 2_000_000
+
+
+def test_stages_send_few_documents_at_once(spark, tmp_root):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    try:
+        for given, used in ((10_000, 1_000), (0, 1_000), (50, 50)):
+            spark.conf.set(setting, given)
+            pipeline._few_at_once(lambda spark, docs, sf_dir: docs)(spark, None, tmp_root)
+            assert int(spark.conf.get(setting)) == used
+    finally:
+        spark.conf.set(setting, before)
