@@ -46,3 +46,17 @@ def test_readings_are_located_in_as_many_tasks_as_they_need(spark, monkeypatch):
     found = asof.locate(readings, fixes).groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("fix_id")).collect()
     assert len(found) > 15 and max(r[1] for r in found) < 60
     assert sum(r[1] for r in found) == 400 and sum(r[2] for r in found) == 376
+
+
+def test_latest_readings_are_found_without_sorting_all(spark):
+    readings = spark.createDataFrame([("a", 1, 5), ("a", 2, 6), ("a", 2, 7), ("b", 1, 8), ("c", None, 9)],
+                                     "float_id string, measurement_date long, id long")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, -1)  # as with very many floats
+        found = joins.latest_readings(readings)
+        assert sorted(r["id"] for r in found.collect()) == [6, 7, 8]
+        assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
