@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PolynomialExpansion, StandardScaler, VectorAssembler
@@ -29,26 +32,89 @@ def _with_shapes(located: DataFrame) -> DataFrame:
     return located.select("*", *[shape.alias(name) for shape, name in zip(shapes, _SHAPES)])
 
 
+def _products(batch: pa.RecordBatch) -> np.ndarray:
+    """All products of up to ``DEGREE`` shapes, one row each, after a first row of ones."""
+    one = np.ones(batch.num_rows)
+    shapes = [batch.column(name).to_numpy(zero_copy_only=False) for name in _SHAPES]
+    rows, last = [one], {(): one}
+    for _ in range(DEGREE):
+        last = {(*names, i): product * shapes[i] for names, product in last.items()
+                for i in range(names[-1] if names else 0, len(shapes))}
+        rows += last.values()
+    return np.array(rows)
+
+
+def _sums(known: DataFrame) -> tuple[np.ndarray, float, float] | None:
+    """Sums of all products of two of a row's terms and label, and the least and greatest label; none without rows."""
+    def pack(total: np.ndarray, low: float, high: float) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([total.tobytes()]), pa.array([low]), pa.array([high])],
+                                          ["total", "low", "high"])
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, low, high = 0.0, math.inf, -math.inf
+        for batch in batches:
+            if batch.num_rows:
+                label = batch.column("label").to_numpy()
+                terms = np.vstack([_products(batch), label])
+                total, low, high = total + terms @ terms.T, min(low, label.min()), max(high, label.max())
+        if low <= high:
+            yield pack(total, low, high)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, low, high = 0.0, math.inf, -math.inf
+        for batch in batches:
+            for part, least, most in zip(*(column.to_pylist() for column in batch.columns)):
+                total, low, high = total + np.frombuffer(part), min(low, least), max(high, most)
+        if low <= high:
+            yield pack(total, low, high)
+
+    kind = "total binary, low double, high double"
+    # Each task's sums are added up in a few tasks, so that the driver gets few of them.
+    parts = known.mapInArrow(sum_up, kind).repartition(8).mapInArrow(add, kind).collect()
+    if not parts:
+        return None
+    total = sum(np.frombuffer(r["total"]) for r in parts)
+    size = math.isqrt(len(total))
+    return total.reshape(size, size), min(r["low"] for r in parts), max(r["high"] for r in parts)
+
+
+def _ridge(total: np.ndarray, penalty: float = 1e-6) -> np.ndarray:
+    """The weight of each term, the constant first, by ridge regression on standardised terms."""
+    mean = total[0] / total[0, 0]
+    spread = total / total[0, 0] - np.outer(mean, mean)
+    scale = np.sqrt(np.maximum(np.diag(spread), 0))
+    weights, used = np.zeros(len(total) - 1), np.flatnonzero(scale[:-1] > 1e-7)
+    if scale[-1] > 1e-7 and len(used):
+        alike = spread[np.ix_(used, used)] / np.outer(scale[used], scale[used])
+        weights[used] = np.linalg.solve(alike + penalty / scale[-1] * np.eye(len(used)),
+                                        spread[used, -1] / scale[used]) / scale[used]
+    weights[0] = mean[-1] - weights[1:] @ mean[1:-1]
+    return weights
+
+
 def predict_values(located: DataFrame, first_day: str) -> DataFrame:
     """``id``, ``value`` and ``predicted`` for readings from ``first_day`` on, learnt from those before it only.
 
-    A ridge regression on products of latitude, depth and season. Spark sums up the training rows in one pass, so
+    A ridge regression on products of latitude, depth and season. The training rows are summed up in one pass, so
     the model's size doesn't depend on theirs. Predictions stay within the range of the values learnt from.
     """
     start = F.lit(first_day).cast("timestamp_ntz")
     known, later = (_with_shapes(located.where(side)) for side in (
         F.col("measurement_date") < start, F.col("measurement_date") >= start))
-    known = known.select(*_SHAPES, F.col("value").alias("label"))
-    low, high = known.agg(F.min("label"), F.max("label")).first()
-    if low is None:
+    found = _sums(known.select(*_SHAPES, F.col("value").cast("double").alias("label")).where("abs(label) < double('inf')"))
+    if found is None:
         return later.select("id", "value", F.lit(None).cast("double").alias("predicted")).limit(0)
-    model = Pipeline(stages=[
-        VectorAssembler(inputCols=_SHAPES, outputCol="_shapes"),
-        PolynomialExpansion(degree=DEGREE, inputCol="_shapes", outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-6, predictionCol="_predicted"),
-    ]).fit(known)
-    return model.transform(later).select(
-        "id", "value", F.greatest(F.lit(low), F.least(F.lit(high), "_predicted")).alias("predicted"))
+    total, low, high = found
+    weights = _ridge(total)
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            predicted = np.clip(weights @ _products(batch), low, high)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("value"), pa.array(predicted)],
+                                             ["id", "value", "predicted"])
+
+    kinds = ", ".join(f"{name} {located.schema[name].dataType.simpleString()}" for name in ("id", "value"))
+    return later.select("id", "value", *_SHAPES).mapInArrow(predict, f"{kinds}, predicted double")
 
 
 def _within(column: str, low: float, high: float) -> Column:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from seaframe.operators import chat, forecast, heat, models, quality, scoring, sensors
 from seaframe.plans import maintenance, research
@@ -94,6 +95,13 @@ def test_temperature_model_beats_the_mean_and_ignores_later_values(spark):
     assert models.predict_values(located(spark, later), "2024-06-01").count() == 0
 
 
+def test_temperature_model_reads_its_training_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda value: seen.add(1) or value, "double").asNondeterministic()
+    known = located(spark, [("a", DAY, 10.0 * i, 20.0 - i / 9, 1.0 * i, 0.0) for i in range(40)])
+    models.predict_values(known.withColumn("value", count("value")), "2024-06-01")
+    assert seen.value == 40
+
 def test_water_masses_are_tight_and_ordered(spark):
     pairs = research.water_mass_clusters(spark, data_dir("sf0.001")).toPandas()
     values = pairs[["temperature_celsius", "salinity_psu"]].to_numpy()
