@@ -32,6 +32,8 @@ HEURISTICS = (
     ("share of repeated word pairs", 0.6, 0.15), ("share of the commonest word", 0.25, 0.12), ("share of repeated lines", 0.5, 0.1),
     ("share of columns", 0.2, 0.01), ("share of non-letters", 0.35, 0.26),
 )
+#: How texts are cut into chunks. A text's last byte pair reaches into the next text, so scores depend on it slightly.
+CHUNK = {"limit": 1 << 19, "most": 2_000}
 
 
 def measures(text: bytes) -> list[float]:
@@ -112,7 +114,7 @@ class QualityModel:
 
 
 def _voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, texts in text_chunks(batches):
+    for _, texts in text_chunks(batches, **CHUNK):
         pattern, count = np.unique(votes(np.array([measures(t) for t in texts])), axis=0, return_counts=True)
         names = ["".join(map(str, row)) for row in pattern]
         yield pa.RecordBatch.from_arrays([pa.array(names), pa.array(count, pa.int64())], ["pattern", "n"])
@@ -132,7 +134,7 @@ def train_quality(df: DataFrame, id_column: str, text_column: str, texts: int =
     chosen = docs.select("id").orderBy(F.xxhash64("id"), "id").limit(texts).distinct()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part in text_chunks(batches):
+        for _, part in text_chunks(batches, **CHUNK):
             values = np.array([measures(t) for t in part])
             target = [known["".join(map(str, v))] for v in votes(values)]
             x = [row.astype("<f2").tobytes() for row in hashed_features(part, values)]
@@ -160,7 +162,7 @@ def score_quality(df: DataFrame, id_column: str, text_column: str, model: Qualit
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_chunks(batches):
+        for batch, texts in text_chunks(batches, **CHUNK):
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(shared.value.score(texts), pa.float64())],
                                              [id_column, "quality"])
 
